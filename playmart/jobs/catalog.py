@@ -80,3 +80,9 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_file_deliveries(log_json(spark, folder))
+
+
+def nearest_artist(spark: SparkSession, folder: str) -> DataFrame:
+    from playmart.plans import geo
+
+    return geo.nearest_artist(star.build_artists_strict(song_catalog(spark, folder)))
