@@ -7,36 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.sequences import with_previous
+
 
 def value_runs(rows: DataFrame, key: str, ts: str, order: Sequence[str], value: str,
                bucket_seconds: int = 86400) -> DataFrame:
     """Start of each maximal run of equal ``value`` per ``key`` in (``ts``, *order) order.
 
-    Returns ``key``, ``value``, ``ts`` (of the run's first row) and ``next_ts``
-    (first row of the next run, NULL for the last) and ``is_last``.
-
-    Rows are split into time buckets: a window inside each (key, bucket)
-    finds value changes, and a window over the per-bucket edge rows (one
-    row per key and bucket) checks changes across bucket seams.  Only the
-    run starts -- one row per change -- ever meet in a per-key window.
+    Returns ``key``, ``value``, ``ts`` (of the run's first row), ``next_ts``
+    (first row of the next run, NULL for the last) and ``is_last``.  Each
+    row's predecessor comes from the bucketed ``with_previous``; only run
+    starts -- one row per change -- meet in a per-key window.
     """
+    # Wrapping the value in a struct keeps a NULL value apart from "no
+    # predecessor" (the key's first row).
+    boxed = rows.withColumn("_box", F.struct(F.col(value).alias("v")))
+    seq = with_previous(boxed, key, ts, order, "_box", bucket_seconds)
+    prev = F.col("prev__box")
+    starts = seq.filter(prev.isNull() | ~prev.eqNullSafe(F.col("_box")))
     ordering = [F.col(ts)] + [F.col(c) for c in order]
-    r = rows.withColumn("_b", F.floor(F.col(ts) / F.lit(bucket_seconds)))
-    w = Window.partitionBy(key, "_b").orderBy(*ordering)
-    r = r.withColumn("_prev", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
-    edges = r.groupBy(key, "_b").agg(
-        F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(ordering)],
-                       F.col(value).alias("_v"))).alias("_last"))
-    wb = Window.partitionBy(key).orderBy("_b")
-    edges = edges.select(key, "_b", F.lag("_last._v").over(wb).alias("_carry"),
-                         F.lag("_b").over(wb).alias("_had_prev"))
-    r = r.join(edges, [key, "_b"])
-    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    first_overall = (F.col("_pos") == 1) & F.col("_had_prev").isNull()
-    starts = r.filter(first_overall | ~prev.eqNullSafe(F.col(value)))
     ws = Window.partitionBy(key).orderBy(*ordering)
     starts = starts.select(key, value, ts, *order, F.lead(ts).over(ws).alias("next_ts"))
-    return starts.withColumn("is_last", F.col("next_ts").isNull() & F.lit(True)).select(
+    return starts.withColumn("is_last", F.col("next_ts").isNull()).select(
         key, value, ts, "next_ts", "is_last")
 
 
@@ -54,5 +46,3 @@ def periods_from_sequence(rows: DataFrame, key: str, seq: str, attrs: Sequence[s
     starts = marked.filter(F.col("_first") | F.col("_chg"))
     return starts.select(key, *attrs, F.col(seq).alias("valid_from"),
                          F.lead(seq).over(w).alias("valid_to"))
-
-
