@@ -5,6 +5,7 @@ from playmart.operators.relational import (
     count_by,
     distinct_rows,
     keep_newest,
+    lookup_dimension,
     newest_per_key,
     order_by_count,
     plays,
@@ -13,6 +14,6 @@ from playmart.operators.relational import (
 from playmart.operators.ids import with_row_ids
 
 __all__ = [
-    "PLAY_PAGE", "count_by", "distinct_rows", "keep_newest", "newest_per_key",
+    "PLAY_PAGE", "count_by", "distinct_rows", "keep_newest", "lookup_dimension", "newest_per_key",
     "order_by_count", "plays", "top_k_per_group", "with_row_ids",
 ]

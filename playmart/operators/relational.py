@@ -85,3 +85,19 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     fn = {"rank": F.rank, "row_number": F.row_number, "dense_rank": F.dense_rank}[method]
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, fn().over(w)).filter(F.col(rank_col) <= k)
+
+
+# Largest dimension joined by broadcast: small enough to ship to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def lookup_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str,
+                     how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a fact to a dimension, broadcasting the dimension only when it is small.
+
+    The size check reads at most ``max_rows + 1`` dimension rows; a larger
+    dimension (``time`` grows with the fact) takes a shuffle join, where
+    adaptive execution may still broadcast it or split skewed keys.
+    """
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

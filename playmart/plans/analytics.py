@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import count_by, order_by_count, top_k_per_group
+from playmart.operators.relational import (
+    count_by, lookup_dimension, order_by_count, top_k_per_group)
 
 
 def top_songs(songplays: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def most_played_artists(songplays: DataFrame, artists: DataFrame) -> DataFrame:
     """Fact rows per artist id across all its songs, with the artist's name."""
     counts = count_by(songplays.filter(F.col("artist_id").isNotNull()), ["artist_id"])
     names = artists.select("artist_id", "name")
-    return order_by_count(counts.join(names, "artist_id", "left").select(
+    return order_by_count(lookup_dimension(counts, names, "artist_id", "left").select(
         "artist_id", "name", "total_played"))
 
 
@@ -84,7 +85,7 @@ def plays_by_iso_week(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Fact rows and listeners per (calendar year, ISO week) read through ``time``."""
     t = time.filter(F.col("start_time").isNotNull()).select("start_time", "year", "week")
     rows = songplays.filter(F.col("start_time").isNotNull()).select("start_time", "user_id")
-    joined = rows.join(t, "start_time", "inner")
+    joined = lookup_dimension(rows, t, "start_time", "inner")
     return joined.groupBy("year", "week").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 
@@ -92,6 +93,6 @@ def plays_by_iso_week(songplays: DataFrame, time: DataFrame) -> DataFrame:
 def plays_by_gender_level(songplays: DataFrame, users_strict: DataFrame) -> DataFrame:
     """Fact rows and listeners by listener gender and level at play time."""
     u = users_strict.select("user_id", "gender")
-    joined = songplays.select("user_id", "level").join(u, "user_id", "left")
+    joined = lookup_dimension(songplays.select("user_id", "level"), u, "user_id", "left")
     return joined.groupBy("gender", "level").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
