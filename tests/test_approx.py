@@ -85,3 +85,23 @@ def test_similar_listeners(spark, sf01):
     got = {(r.user_a, r.user_b): r.jaccard_est
            for r in approx.similar_listeners(spark, sf01).collect()}
     _check_pairs(got, sets, 0.4, 0.6)
+
+
+def test_heavy_hitters_exact_on_skewed_rows(spark):
+    # Made-up rows: one dominant pair, NULL members, and a long tail.
+    from playmart.operators.heavy_hitters import heavy_hitters
+
+    rows = [("hit", "a")] * 400 + [(None, "b")] * 60 + [("x", None)] * 30
+    rows += [(f"tail{i}", "t") for i in range(510)]
+    df = spark.createDataFrame(rows, "song string, artist string").repartition(4)
+    found = heavy_hitters(df, ["song", "artist"], 0.02, "n").collect()
+    got = {(r.song, r.artist): r.n for r in found}
+    assert got == {("hit", "a"): 400, (None, "b"): 60, ("x", None): 30}
+
+
+def test_top_songs_on_odd_rows(spark, data_root):
+    folder = str(data_root / "odd")
+    plays = _plays(spark, folder)
+    counts = Counter((p.song, p.artist) for p in plays)
+    got = {(r.song, r.artist): r.est_plays for r in approx.approx_top_songs(spark, folder).collect()}
+    assert got == {k: c for k, c in counts.items() if c > 0.001 * len(plays)}
