@@ -118,3 +118,25 @@ def test_cases(spark, tmp_path):
         assert parsed[bad].reason is not None, bad
     assert "   " not in parsed
     assert not math.isnan(parsed['{"registration": 1.540919166796E12}'].registration)
+
+
+def test_reads_nested_raw_files(spark, tmp_path):
+    # Made-up log and catalog files, one of them two folders deep.
+    from playmart.sources.jsonlog import (
+        parse_event_lines, parse_song_files, read_log_files, read_song_files)
+
+    logs = tmp_path / "log_data" / "2025" / "01"
+    logs.mkdir(parents=True)
+    (logs / "2025-01-02-events.json").write_text('{"userId": 5, "page": "NextSong"}\n\n'
+                                                 '{"USERID": "7", "ts": 1735776000}\n')
+    (tmp_path / "log_data" / "top.json").write_text('{"userId": 1')
+    songs = tmp_path / "song_data" / "A" / "B"
+    songs.mkdir(parents=True)
+    (songs / "TR1.json").write_text('{"song_id": "S1", "Artist_Name": "Ash", "year": "2001"}')
+    lines = read_log_files(spark, str(tmp_path / "log_data"))
+    rows = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.userId, r.reason is None)
+                  for r in parse_event_lines(lines).collect())
+    assert rows == [("2025-01-02-events.json", 1, 5, True), ("2025-01-02-events.json", 3, 7, True),
+                    ("top.json", 1, None, False)]
+    files = parse_song_files(read_song_files(spark, str(tmp_path / "song_data"))).collect()
+    assert [(r.song_id, r.artist_name, r.year) for r in files] == [("S1", "Ash", 2001)]
