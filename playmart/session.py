@@ -37,9 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     its own, since a machine-local folder is useless to remote executors.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
@@ -48,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="playmart-checkpoint-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
