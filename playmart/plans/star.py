@@ -68,6 +68,11 @@ def build_users_strict(events: DataFrame) -> DataFrame:
     )
 
 
+def with_artist(catalog: DataFrame) -> DataFrame:
+    """Catalog rows that carry an artist id."""
+    return catalog.filter(F.col("artist_id").isNotNull())
+
+
 _ARTIST_ORDER = ["year", "song_id", "artist_name", "artist_location",
                  "artist_latitude", "artist_longitude"]
 
@@ -80,7 +85,7 @@ def stage_artists(catalog: DataFrame) -> DataFrame:
     song keep NULL text and 0.0 coordinates, and the staged year stays 0.
     """
     picked = newest_per_key(
-        catalog.filter(F.col("artist_id").isNotNull()), ["artist_id"], _ARTIST_ORDER,
+        with_artist(catalog), ["artist_id"], _ARTIST_ORDER,
         ["artist_name", "artist_location", "artist_latitude", "artist_longitude", "year"],
         where=F.col("year") > 0)
     matched = F.col("year").isNotNull()
@@ -106,7 +111,7 @@ def build_artists(catalog: DataFrame) -> DataFrame:
 def build_artists_strict(catalog: DataFrame) -> DataFrame:
     """Every artist from its newest catalog row, year 0 included; keeps the year."""
     picked = newest_per_key(
-        catalog.filter(F.col("artist_id").isNotNull()), ["artist_id"], _ARTIST_ORDER,
+        with_artist(catalog), ["artist_id"], _ARTIST_ORDER,
         ["artist_name", "artist_location", "artist_latitude", "artist_longitude", "year"])
     return picked.select(
         "artist_id",
@@ -147,28 +152,44 @@ def _fact_columns(p: DataFrame, unit: str) -> list:
     ]
 
 
+def match_songs(plays_df: DataFrame, songs: DataFrame) -> DataFrame:
+    """Left join of plays to songs on title alone: adds ``song_id`` and ``artist_id``.
+
+    A title shared by s songs repeats the play s times; an unmatched play
+    keeps NULLs.  Hot titles (hit songs) are split by adaptive execution's
+    skew-join handling.
+    """
+    by_title = songs.select(F.col("title").alias("_title"), "song_id", "artist_id")
+    return plays_df.join(by_title, plays_df["song"] == by_title["_title"], "left").drop("_title")
+
+
+def match_artists(plays_df: DataFrame, artists: DataFrame) -> DataFrame:
+    """Repeat each play once per artist whose name equals its artist text.
+
+    The name join supplies no column, only repetition, so artists are
+    reduced to one count per name (a many-to-one join that cannot fan out
+    in the shuffle) and each row is repeated in place by a narrow
+    ``explode``.
+    """
+    name_counts = (artists.filter(F.col("name").isNotNull())
+                   .groupBy(F.col("name").alias("_name")).agg(F.count(F.lit(1)).alias("_a")))
+    joined = plays_df.join(name_counts, plays_df["artist"] == name_counts["_name"], "left")
+    repeats = F.coalesce(F.col("_a"), F.lit(1)).cast("int")
+    return joined.withColumn("_rep", F.explode(F.sequence(F.lit(1), repeats))).drop(
+        "_name", "_a", "_rep")
+
+
 def songplay_rows(events: DataFrame, songs: DataFrame, artists: DataFrame,
                   unit: str = "s") -> DataFrame:
     """Fact rows before numbering: each play times its title and name matches.
 
     A play gives max(1, s) x max(1, a) rows, s being the songs whose title
-    equals its song and a the artists whose name equals its artist.  The
-    title join supplies ``song_id``/``artist_id``; the name join supplies
-    nothing but repetition, so artists are reduced to one count per name
-    (a many-to-one join that cannot fan out in the shuffle) and each row is
-    then repeated in place by a narrow ``explode``.  Skewed titles (hit
-    songs) are split by adaptive execution's skew-join handling.
+    equals its song and a the artists whose name equals its artist.
     """
     p = plays(events).select("song", "artist", "ts", "userId", "level", "sessionId",
                              "location", "userAgent")
-    by_title = songs.select(F.col("title").alias("_title"), "song_id", "artist_id")
-    name_counts = (artists.filter(F.col("name").isNotNull())
-                   .groupBy(F.col("name").alias("_name")).agg(F.count(F.lit(1)).alias("_a")))
-    matched = p.join(by_title, p["song"] == by_title["_title"], "left")
-    matched = matched.join(name_counts, matched["artist"] == name_counts["_name"], "left")
-    repeats = F.coalesce(F.col("_a"), F.lit(1))
-    expanded = matched.withColumn("_rep", F.explode(F.sequence(F.lit(1), repeats.cast("int"))))
-    return expanded.select(*_fact_columns(expanded, unit))
+    matched = match_artists(match_songs(p, songs), artists)
+    return matched.select(*_fact_columns(matched, unit))
 
 
 def build_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
@@ -203,3 +224,17 @@ def build_songplays_strict(events: DataFrame, catalog: DataFrame, unit: str = "s
     """The one-row-per-play fact, numbered 1..n."""
     rows = songplay_rows_strict(events, build_songs(catalog), build_artists_strict(catalog), unit)
     return with_row_ids(rows, "songplay_id")
+
+
+def stage(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The four staging tables as lazy DataFrames."""
+    return {"stg_events": events, "stg_songs": catalog,
+            "stg_users": stage_users(events), "stg_artists": stage_artists(catalog)}
+
+
+def build_star(events: DataFrame, catalog: DataFrame, unit: str = "s") -> dict[str, DataFrame]:
+    """The five star tables as DataFrames (the fact is numbered when built)."""
+    songs, artists = build_songs(catalog), build_artists(catalog)
+    return {"songs": songs, "artists": artists, "users": build_users(events),
+            "time": build_time(events, unit),
+            "songplays": build_songplays(events, songs, artists, unit)}
