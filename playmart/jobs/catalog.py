@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.jobs.inputs import listen_log, listener_state, log_json, song_catalog
 from playmart.jobs.loading import load_event_log_quarantine
-from playmart.jobs.star import songplay_rows
+from playmart.jobs.star import weighted_songplays
 from playmart.plans import audits, catalog, star
 
 
@@ -43,11 +44,13 @@ def unmatched_plays_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_7day_song_plays(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.rolling_7day_song_plays(songplay_rows(spark, folder))
+    day = F.to_date("start_time").alias("day")
+    return catalog.rolling_7day_song_plays(weighted_songplays(spark, folder, day))
 
 
 def trending_songs_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.trending_songs_weekly(songplay_rows(spark, folder))
+    week = F.to_date(F.date_trunc("week", "start_time")).alias("week_start")
+    return catalog.trending_songs_weekly(weighted_songplays(spark, folder, week))
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +67,8 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     events = listen_log(spark, folder)
-    return audits.orphan_keys(songplay_rows(spark, folder), {
+    fact = weighted_songplays(spark, folder, F.col("user_id"), F.col("start_time"))
+    return audits.orphan_keys(fact, {
         "user_id": listener_state(spark, folder),
         "start_time": star.build_time(events),
     })

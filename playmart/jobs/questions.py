@@ -3,36 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.jobs.inputs import listen_log, song_catalog
-from playmart.jobs.star import songplay_rows
+from playmart.jobs.star import weighted_songplays
 from playmart.plans import analytics, star
 
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_songs(songplay_rows(spark, folder))
+    return analytics.top_songs(weighted_songplays(spark, folder))
 
 
 def top_song_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_song_artists(songplay_rows(spark, folder))
+    return analytics.top_song_artists(weighted_songplays(spark, folder))
 
 
 def top_matched_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_matched_songs(songplay_rows(spark, folder),
+    return analytics.top_matched_songs(weighted_songplays(spark, folder),
                                        star.build_songs(song_catalog(spark, folder)))
 
 
 def user_year_favorites(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.user_year_favorites(songplay_rows(spark, folder))
+    by = [F.col("user_id"), F.year("start_time").alias("year")]
+    return analytics.user_year_favorites(weighted_songplays(spark, folder, *by))
 
 
 def most_played_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.most_played_artists(songplay_rows(spark, folder),
+    return analytics.most_played_artists(weighted_songplays(spark, folder),
                                          star.build_artists(song_catalog(spark, folder)))
 
 
 def artist_top_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.artist_top_songs(songplay_rows(spark, folder))
+    return analytics.artist_top_songs(weighted_songplays(spark, folder))
 
 
 def users_by_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +51,11 @@ def gender_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def plays_by_iso_week(spark: SparkSession, folder: str) -> DataFrame:
     events = listen_log(spark, folder)
-    return analytics.plays_by_iso_week(songplay_rows(spark, folder), star.build_time(events))
+    rows = weighted_songplays(spark, folder, F.col("start_time"), F.col("user_id"))
+    return analytics.plays_by_iso_week(rows, star.build_time(events))
 
 
 def plays_by_gender_level(spark: SparkSession, folder: str) -> DataFrame:
     events = listen_log(spark, folder)
-    return analytics.plays_by_gender_level(songplay_rows(spark, folder),
-                                           star.build_users_strict(events))
+    rows = weighted_songplays(spark, folder, F.col("user_id"), F.col("level"))
+    return analytics.plays_by_gender_level(rows, star.build_users_strict(events))

@@ -47,6 +47,13 @@ def songplay_rows(spark: SparkSession, folder: str) -> DataFrame:
                               star.build_artists(catalog))
 
 
+def weighted_songplays(spark: SparkSession, folder: str, *by) -> DataFrame:
+    """Fact rows counted per ``by`` and (song_id, artist_id), without building the fact."""
+    catalog = song_catalog(spark, folder)
+    return star.weighted_songplays(listen_log(spark, folder), star.build_songs(catalog),
+                                   star.build_artists(catalog), by)
+
+
 def build_songplays(spark: SparkSession, folder: str) -> DataFrame:
     catalog = song_catalog(spark, folder)
     return star.build_songplays(listen_log(spark, folder), star.build_songs(catalog),

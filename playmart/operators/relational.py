@@ -62,9 +62,18 @@ def keep_newest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return newest_per_key(df, keys, list(order) + rest, rest).select(*df.columns)
 
 
+def row_weight(df: DataFrame) -> Column:
+    """How many rows each row stands for: ``n_rows`` when present (a
+    pre-aggregated input), else 1."""
+    return F.col("n_rows") if "n_rows" in df.columns else F.lit(1).cast("long")
+
+
 def count_by(df: DataFrame, keys: Sequence[str], alias: str = "total_played") -> DataFrame:
-    """Rows per value of ``keys``; a NULL key forms its own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+    """Rows per value of ``keys``; a NULL key forms its own group.
+
+    Rows of a pre-aggregated input (with ``n_rows``) count as many rows.
+    """
+    return df.groupBy(*keys).agg(F.sum(row_weight(df)).cast("long").alias(alias))
 
 
 def order_by_count(df: DataFrame, count_col: str = "total_played",

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import (
-    count_by, lookup_dimension, order_by_count, top_k_per_group)
+    count_by, lookup_dimension, order_by_count, row_weight, top_k_per_group)
+
+# Every question takes fact rows: the stored ``songplays`` table, or fact
+# rows pre-aggregated with an ``n_rows`` count (see ``star.weighted_songplays``);
+# counts of fact rows sum ``n_rows`` when it is there.
 
 
 def top_songs(songplays: DataFrame) -> DataFrame:
@@ -33,10 +37,11 @@ def top_matched_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> Da
 
 def user_year_favorites(songplays: DataFrame, k: int = 1) -> DataFrame:
     """Each listener's most played songs per calendar year of play, ties kept."""
-    rows = songplays.filter(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()
+    year = F.col("year") if "year" in songplays.columns else F.year("start_time")
+    rows = songplays.filter(F.col("user_id").isNotNull() & year.isNotNull()
                             & F.col("song_id").isNotNull())
-    counts = rows.groupBy("user_id", F.year("start_time").alias("year"), "song_id").agg(
-        F.count(F.lit(1)).alias("total_played"))
+    counts = rows.groupBy("user_id", year.cast("int").alias("year"), "song_id").agg(
+        F.sum(row_weight(songplays)).cast("long").alias("total_played"))
     best = top_k_per_group(counts, ["user_id", "year"], [F.col("total_played").desc()], k)
     return best.select("user_id", "year", "song_id", "total_played",
                        F.col("rank").cast("int").alias("rank"))
@@ -84,15 +89,17 @@ def gender_ratio(users: DataFrame, male: str = "M", female: str = "F") -> DataFr
 def plays_by_iso_week(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Fact rows and listeners per (calendar year, ISO week) read through ``time``."""
     t = time.filter(F.col("start_time").isNotNull()).select("start_time", "year", "week")
-    rows = songplays.filter(F.col("start_time").isNotNull()).select("start_time", "user_id")
+    rows = songplays.filter(F.col("start_time").isNotNull()).select(
+        "start_time", "user_id", row_weight(songplays).alias("_w"))
     joined = lookup_dimension(rows, t, "start_time", "inner")
     return joined.groupBy("year", "week").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+        F.sum("_w").cast("long").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 
 
 def plays_by_gender_level(songplays: DataFrame, users_strict: DataFrame) -> DataFrame:
     """Fact rows and listeners by listener gender and level at play time."""
     u = users_strict.select("user_id", "gender")
-    joined = lookup_dimension(songplays.select("user_id", "level"), u, "user_id", "left")
+    rows = songplays.select("user_id", "level", row_weight(songplays).alias("_w"))
+    joined = lookup_dimension(rows, u, "user_id", "left")
     return joined.groupBy("gender", "level").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+        F.sum("_w").cast("long").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))

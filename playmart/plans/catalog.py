@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import normalized_title
-from playmart.operators.relational import plays
+from playmart.operators.relational import plays, row_weight
 
 
 def artist_catalog_summary(songs: DataFrame) -> DataFrame:
@@ -96,9 +96,10 @@ def unmatched_plays_report(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rolling_7day_song_plays(songplays: DataFrame) -> DataFrame:
     """Per catalog song and day played: that day's rows and the trailing 7 days'."""
-    rows = songplays.filter(F.col("song_id").isNotNull() & F.col("start_time").isNotNull())
-    daily = rows.groupBy("song_id", F.to_date("start_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("plays_day"))
+    day = F.col("day") if "day" in songplays.columns else F.to_date("start_time")
+    rows = songplays.filter(F.col("song_id").isNotNull() & day.isNotNull())
+    daily = rows.groupBy("song_id", day.alias("day")).agg(
+        F.sum(row_weight(songplays)).cast("long").alias("plays_day"))
     # After the daily count a song has at most one row per calendar day.
     w = (Window.partitionBy("song_id").orderBy(F.unix_date("day"))
          .rangeBetween(-6, Window.currentRow))
@@ -107,9 +108,11 @@ def rolling_7day_song_plays(songplays: DataFrame) -> DataFrame:
 
 def trending_songs_weekly(songplays: DataFrame, k: int = 10) -> DataFrame:
     """Each Monday-based week's ``k`` songs with the largest growth over the week before."""
-    rows = songplays.filter(F.col("song_id").isNotNull() & F.col("start_time").isNotNull())
-    weekly = rows.groupBy(F.to_date(F.date_trunc("week", "start_time")).alias("week_start"),
-                          "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    week = F.col("week_start") if "week_start" in songplays.columns else F.to_date(
+        F.date_trunc("week", "start_time"))
+    rows = songplays.filter(F.col("song_id").isNotNull() & week.isNotNull())
+    weekly = rows.groupBy(week.alias("week_start"), "song_id").agg(
+        F.sum(row_weight(songplays)).cast("long").alias("plays"))
     prev = weekly.select(F.date_add("week_start", 7).alias("week_start"), "song_id",
                          F.col("plays").alias("prev_plays"))
     joined = weekly.join(prev, ["week_start", "song_id"], "left").fillna(0, ["prev_plays"])

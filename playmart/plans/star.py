@@ -192,6 +192,32 @@ def songplay_rows(events: DataFrame, songs: DataFrame, artists: DataFrame,
     return matched.select(*_fact_columns(matched, unit))
 
 
+def weighted_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
+                       by: list | tuple = (), unit: str = "s") -> DataFrame:
+    """Fact rows counted per ``by`` and (``song_id``, ``artist_id``), as ``n_rows``.
+
+    ``by`` holds play-level column expressions (``user_id``, ``level``, a
+    year or day of ``start_time``...).  Plays are first reduced to one row
+    per (song text, artist text, *by) -- a partial aggregate that collapses
+    hot songs and listeners on every map task -- and the title and name
+    matches then multiply counts instead of rows, so the fan-out of the fact
+    is never materialized.  Summing ``n_rows`` over any grouping of the
+    result equals counting the fact's rows.
+    """
+    p = plays(events).withColumn("start_time", from_epoch("ts", unit)) \
+        .withColumn("user_id", F.col("userId").cast("long"))
+    by = list(by)
+    grouped = p.groupBy("song", "artist", *by).agg(F.count(F.lit(1)).alias("_c"))
+    by_names = [c for c in grouped.columns if c not in ("song", "artist", "_c")]
+    name_counts = (artists.filter(F.col("name").isNotNull())
+                   .groupBy(F.col("name").alias("_name")).agg(F.count(F.lit(1)).alias("_a")))
+    weighted = grouped.join(name_counts, grouped["artist"] == name_counts["_name"], "left")
+    weighted = weighted.withColumn("_w", F.col("_c") * F.coalesce(F.col("_a"), F.lit(1)))
+    matched = match_songs(weighted, songs)
+    return matched.groupBy(*by_names, "song_id", "artist_id").agg(
+        F.sum("_w").cast("long").alias("n_rows"))
+
+
 def build_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame,
                     unit: str = "s") -> DataFrame:
     """The songplays fact, numbered 1..n by ``songplay_id``."""

@@ -75,3 +75,14 @@ def test_failed_load_leaves_star_empty(spark, sf01):
         load.run_warehouse_load(wh, log_json(spark, sf01), song_json(spark, sf01))
     for name in ["songs", "artists", "users", "time", "songplays"]:
         assert wh.table(name).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_weighted_counts_equal_fact_counts(spark, data_root, scale):
+    folder = str(data_root / scale)
+    fact = star.songplay_rows(spark, folder)
+    weighted = star.weighted_songplays(spark, folder, F.col("user_id"))
+    expected = {tuple(r[:-1]): r[-1] for r in
+                fact.groupBy("user_id", "song_id", "artist_id").count().collect()}
+    got = {tuple(r[:-1]): r[-1] for r in weighted.collect()}
+    assert got == expected
