@@ -56,3 +56,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+               executor_cores: int = 0) -> dict[str, str]:
+    """Settings that size shuffles for an input of ``input_bytes``.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input
+    (adaptive execution then coalesces small ones and splits skewed ones),
+    and are at least twice the cluster's cores when ``executor_cores`` is
+    given, so every core has work.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes), 2 * executor_cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
