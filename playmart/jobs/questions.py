@@ -59,3 +59,10 @@ def plays_by_gender_level(spark: SparkSession, folder: str) -> DataFrame:
     events = listen_log(spark, folder)
     rows = weighted_songplays(spark, folder, F.col("user_id"), F.col("level"))
     return analytics.plays_by_gender_level(rows, star.build_users_strict(events))
+
+
+def top_song_award(spark: SparkSession, folder: str) -> DataFrame:
+    """The artist of the most played catalog song, to award."""
+    catalog = song_catalog(spark, folder)
+    return analytics.top_song_award(weighted_songplays(spark, folder), star.build_songs(catalog),
+                                    star.build_artists(catalog))

@@ -103,3 +103,20 @@ def plays_by_gender_level(songplays: DataFrame, users_strict: DataFrame) -> Data
     joined = lookup_dimension(rows, u, "user_id", "left")
     return joined.groupBy("gender", "level").agg(
         F.sum("_w").cast("long").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+
+
+def top_song_award(songplays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The artist to award: the artist of the most played catalog song.
+
+    One row per (song, artist) pair reaching the greatest fact-row count
+    (ties all kept), with the song's smallest title and the artist's name.
+    """
+    rows = songplays.filter(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
+    counts = count_by(rows, ["song_id", "artist_id"])
+    best = counts.agg(F.max("total_played")).first()[0]
+    winners = counts.filter(F.col("total_played") == F.lit(best))
+    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    named = lookup_dimension(winners, titles, "song_id", "left")
+    named = lookup_dimension(named, artists.select("artist_id", "name"), "artist_id", "left")
+    return named.select("artist_id", F.col("name").alias("artist_name"), "song_id", "title",
+                        "total_played")

@@ -68,3 +68,11 @@ PLAYS_BY_GENDER_LEVEL = "WITH " + FACT_CTE + ",\n" + STRICT_USERS_CTE.replace(
 SELECT u.gender, f.level, count(*) AS n_rows, count(DISTINCT f.user_id) AS n_users
 FROM fact f LEFT JOIN users_strict u ON u.user_id = f.user_id
 GROUP BY u.gender, f.level"""
+
+TOP_SONG_AWARD = "WITH " + FACT_CTE + """,
+c AS (SELECT song_id, artist_id, count(*) AS total_played FROM fact
+      WHERE song_id IS NOT NULL AND artist_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.artist_id, a.name AS artist_name, c.song_id,
+       (SELECT min(title) FROM songs s WHERE s.song_id = c.song_id) AS title, c.total_played
+FROM c LEFT JOIN artists a ON a.artist_id = c.artist_id
+WHERE c.total_played = (SELECT max(total_played) FROM c)"""

@@ -26,6 +26,7 @@ CASES = [
     (questions.gender_ratio, analytics_sql.GENDER_RATIO),
     (questions.plays_by_iso_week, analytics_sql.PLAYS_BY_ISO_WEEK),
     (questions.plays_by_gender_level, analytics_sql.PLAYS_BY_GENDER_LEVEL),
+    (questions.top_song_award, analytics_sql.TOP_SONG_AWARD),
 ]
 
 
