@@ -89,10 +89,12 @@ class Warehouse:
         staging = f"{name}__{uuid.uuid4().hex[:12]}"
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            # A rebalance (not a plain repartition) lets adaptive execution
-            # split a hot key's partition over several writers; a bucket may
+            # Rebalancing into exactly the bucket count hashes rows as the
+            # bucketing does, so each writer holds one bucket (one file per
+            # bucket); unlike a plain repartition, adaptive execution may
+            # split a hot key's bucket over several writers, and a bucket may
             # then span several files, which bucketed tables allow.
-            writer = df.hint("rebalance", bucket_by).write.bucketBy(n, bucket_by)
+            writer = df.hint("rebalance", n, bucket_by).write.bucketBy(n, bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
         elif sort_by:
