@@ -19,6 +19,7 @@ from playmart.warehouse import Warehouse
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the chosen load."""
     parser = argparse.ArgumentParser(prog="playmart")
     sub = parser.add_subparsers(dest="command", required=True)
     load = sub.add_parser("load", help="reset, load raw JSON and build the star")

@@ -39,6 +39,7 @@ def month_start(d) -> Column:
 
 
 def hour_of(t) -> Column:
+    """Hour of the day, 0 to 23."""
     return F.hour(_col(t))
 
 

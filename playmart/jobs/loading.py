@@ -17,6 +17,7 @@ from playmart.warehouse import Warehouse
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse under the shared checkpoint folder, with its own database."""
     return Warehouse(spark, scratch_path(spark, "warehouse"), f"playmart_{uuid.uuid4().hex[:12]}")
 
 

@@ -99,6 +99,7 @@ def out_of_order_events(events: DataFrame) -> DataFrame:
 # When and where people listen ------------------------------------------------
 
 def plays_by_hour_weekday(events: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per (Sunday-0 weekday, hour) of play time."""
     p = plays(events).filter(F.col("ts").isNotNull())
     t = from_epoch("ts")
     return p.groupBy(sunday_weekday(t).alias("weekday"), F.hour(t).alias("hour")).agg(
@@ -106,6 +107,7 @@ def plays_by_hour_weekday(events: DataFrame) -> DataFrame:
 
 
 def plays_by_location(events: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per listener location (NULL its own group)."""
     return plays(events).groupBy("location").agg(
         F.count(F.lit(1)).alias("n_plays"), F.count_distinct("userId").alias("n_users"))
 
@@ -117,18 +119,21 @@ def plays_by_platform(events: DataFrame) -> DataFrame:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
+    """Distinct known listeners and their plays per calendar day."""
     p = _known_listener(plays(events))
     return p.groupBy(epoch_date("ts").alias("day")).agg(
         F.count_distinct("userId").alias("n_users"), F.count(F.lit(1)).alias("n_plays"))
 
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
+    """Distinct known listeners and their events (any page) per calendar month."""
     e = _known_listener(events)
     return e.groupBy(month_start(epoch_date("ts")).alias("month_start")).agg(
         F.count_distinct("userId").alias("n_users"), F.count(F.lit(1)).alias("n_events"))
 
 
 def listening_time_by_level_month(events: DataFrame) -> DataFrame:
+    """Plays, listeners and seconds listened per month and level at play time."""
     p = plays(events).filter(F.col("ts") > 0)
     return p.groupBy(month_start(epoch_date("ts")).alias("month_start"), "level").agg(
         F.count(F.lit(1)).alias("n_plays"), F.count_distinct("userId").alias("n_users"),
@@ -136,6 +141,7 @@ def listening_time_by_level_month(events: DataFrame) -> DataFrame:
 
 
 def error_rate_daily(events: DataFrame) -> DataFrame:
+    """Events, errors (status 404 or page Error) and their share per day."""
     e = events.filter(F.col("ts") > 0)
     is_error = (F.col("status") == F.lit("404")) | (F.col("page") == F.lit("Error"))
     out = e.groupBy(epoch_date("ts").alias("day")).agg(
@@ -178,6 +184,7 @@ def inactivity_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Da
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
+    """Per listener: first and last seen, events, plays, sessions and seconds listened."""
     e = events.filter(F.col("userId").isNotNull()).distinct()
     positive = F.col("ts") > 0
     out = e.groupBy("userId").agg(
@@ -253,6 +260,7 @@ def level_split_monthly(events: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_daily(events: DataFrame) -> DataFrame:
+    """Per day, listeners active for the first time and returning listeners."""
     days = _known_listener(events).select("userId", epoch_date("ts").alias("day")).distinct()
     # One row per listener and active day, bounded by the calendar span.
     days = days.withColumn("_first", F.min("day").over(Window.partitionBy("userId")))

@@ -31,6 +31,7 @@ def artist_transitions(events: DataFrame) -> DataFrame:
 
 
 def artist_nodes(events: DataFrame) -> DataFrame:
+    """Every distinct artist text among plays."""
     return plays(events).filter(F.col("artist").isNotNull()).select(
         F.col("artist").alias("node")).distinct()
 
@@ -73,6 +74,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
 
 
 def artist_pagerank(events: DataFrame) -> DataFrame:
+    """PageRank of artists over within-session moves between them."""
     ranks = pagerank(artist_nodes(events), artist_transitions(events))
     return ranks.select(F.col("node").alias("artist"), "score")
 
