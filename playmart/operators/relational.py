@@ -101,12 +101,22 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def lookup_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str,
-                     how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                     how: str = "left", max_rows: int = BROADCAST_MAX_ROWS,
+                     check_rows: bool | None = None) -> DataFrame:
     """Join a fact to a dimension, broadcasting the dimension only when it is small.
 
-    The size check reads at most ``max_rows + 1`` dimension rows; a larger
-    dimension (``time`` grows with the fact) takes a shuffle join, where
-    adaptive execution may still broadcast it or split skewed keys.
+    With adaptive execution on (the default), the join is planned plainly:
+    the dimension side is materialized by its shuffle, its measured size is
+    compared with ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and it
+    is broadcast only below it -- a checked size with a shuffle join beyond
+    it, at no extra pass.  Otherwise, or with ``check_rows``, at most
+    ``max_rows + 1`` dimension rows are counted first (cheap for a stored
+    table) and the dimension is broadcast only when within ``max_rows``.
     """
+    spark = fact.sparkSession
+    if check_rows is None:
+        check_rows = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true"
+    if not check_rows:
+        return fact.join(dim, on, how)
     small = dim.limit(max_rows + 1).count() <= max_rows
     return fact.join(F.broadcast(dim) if small else dim, on, how)

@@ -86,3 +86,16 @@ def test_weighted_counts_equal_fact_counts(spark, data_root, scale):
                 fact.groupBy("user_id", "song_id", "artist_id").count().collect()}
     got = {tuple(r[:-1]): r[-1] for r in weighted.collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("max_rows", [1, 100])
+def test_lookup_dimension_row_check(spark, max_rows):
+    from playmart.operators.relational import lookup_dimension
+
+    fact = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "k int, v string")
+    dim = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
+    out = lookup_dimension(fact, dim, "k", "left", max_rows=max_rows, check_rows=True)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", "one"), (2, "y", "two"),
+                                                       (3, None, None)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (max_rows >= 2) or "Adaptive" in plan
