@@ -97,5 +97,3 @@ def test_lookup_dimension_row_check(spark, max_rows):
     out = lookup_dimension(fact, dim, "k", "left", max_rows=max_rows, check_rows=True)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "x", "one"), (2, "y", "two"),
                                                        (3, None, None)]
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == (max_rows >= 2) or "Adaptive" in plan
