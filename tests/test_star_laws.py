@@ -35,10 +35,12 @@ def test_strict_users_one_row_per_listener(spark, sf001):
     assert users.count() == users.select("user_id").distinct().count()
 
 
-def test_fact_plan_has_no_python_or_cartesian(spark, sf001):
-    plan = star.songplay_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
-    assert "ArrowEvalPython" not in plan
+@pytest.mark.parametrize("job", ["songplay_rows", "weighted_songplays"])
+def test_fact_plan_has_no_python_cartesian_or_single_partition(spark, sf001, job):
+    plan = getattr(star, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "SinglePartition" not in plan
 
 
 def test_star_rerun_replaces_tables(spark, sf001):
