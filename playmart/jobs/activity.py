@@ -104,3 +104,8 @@ def level_split_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def new_vs_returning_daily(spark: SparkSession, folder: str) -> DataFrame:
     """New and returning listeners per day."""
     return activity.new_vs_returning_daily(listen_log(spark, folder))
+
+
+def song_co_play_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Song pairs shared by at least two sessions, with how many sessions."""
+    return activity.song_co_play_pairs(listen_log(spark, folder))

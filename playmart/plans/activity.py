@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.text import platform_of
 from playmart.functions.timeparts import epoch_date, from_epoch, month_start, sunday_weekday
+from playmart.operators.co_occurrence import DEFAULT_HEAVY_SIZE, co_occurring_pairs
 from playmart.operators.relational import PLAY_PAGE, plays
 from playmart.operators.sessions import prefix_max_before, sessionize
 
@@ -267,3 +268,17 @@ def new_vs_returning_daily(events: DataFrame) -> DataFrame:
     return days.groupBy("day").agg(
         F.count(F.when(F.col("day") == F.col("_first"), 1)).alias("n_new"),
         F.count(F.when(F.col("day") > F.col("_first"), 1)).alias("n_returning"))
+
+
+# What is played together ------------------------------------------------------
+
+def song_co_play_pairs(events: DataFrame, heavy_size: int = DEFAULT_HEAVY_SIZE) -> DataFrame:
+    """Pairs of song texts played in at least two of the same sessions.
+
+    ``song_a`` is the smaller text by code point; ``n_sessions`` counts the
+    sessions that played both.  Very long sessions are counted by lookup
+    rather than by pairing their songs, so one of them cannot swamp a task.
+    """
+    pairs = co_occurring_pairs(plays(events), "sessionId", "song", 2, heavy_size)
+    return pairs.select(F.col("item_a").alias("song_a"), F.col("item_b").alias("song_b"),
+                        F.col("n_groups").alias("n_sessions"))

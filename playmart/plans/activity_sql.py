@@ -160,3 +160,10 @@ f AS (SELECT userId, min(day) AS first_day FROM d GROUP BY userId)
 SELECT d.day, count(CASE WHEN d.day = f.first_day THEN 1 END) AS n_new,
        count(CASE WHEN d.day > f.first_day THEN 1 END) AS n_returning
 FROM d JOIN f USING (userId) GROUP BY d.day"""
+
+SONG_CO_PLAY_PAIRS = """
+WITH s AS (SELECT DISTINCT sessionId, song FROM listen_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND sessionId IS NOT NULL)
+SELECT a.song AS song_a, b.song AS song_b, count(*) AS n_sessions
+FROM s a JOIN s b ON a.sessionId = b.sessionId AND a.song < b.song
+GROUP BY a.song, b.song HAVING count(*) >= 2"""

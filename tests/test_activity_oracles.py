@@ -26,6 +26,7 @@ CASES = [
     (activity.churned_users, activity_sql.CHURNED_USERS),
     (activity.level_split_monthly, activity_sql.LEVEL_SPLIT_MONTHLY),
     (activity.new_vs_returning_daily, activity_sql.NEW_VS_RETURNING_DAILY),
+    (activity.song_co_play_pairs, activity_sql.SONG_CO_PLAY_PAIRS),
 ]
 
 
