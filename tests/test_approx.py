@@ -105,3 +105,25 @@ def test_top_songs_on_odd_rows(spark, data_root):
     counts = Counter((p.song, p.artist) for p in plays)
     got = {(r.song, r.artist): r.est_plays for r in approx.approx_top_songs(spark, folder).collect()}
     assert got == {k: c for k, c in counts.items() if c > 0.001 * len(plays)}
+
+
+def test_crowded_buckets_split_without_losing_identical_sets(spark):
+    # Made-up sets: a crowd of identical sets, a crowd sharing hit items, and random ones.
+    import random
+
+    from playmart.operators.minhash import similar_pairs
+
+    rng = random.Random(7)
+    sets = {f"same{i}": {1, 2, 3, 4, 5} for i in range(12)}
+    sets.update({f"hit{i}": {1, 2, rng.randrange(100, 400)} for i in range(20)})
+    sets.update({f"rand{i}": set(rng.sample(range(50, 90), 6)) for i in range(20)})
+    rows = [(e, i) for e, items in sets.items() for i in items]
+    members = spark.createDataFrame(rows, "e string, item int")
+    got = {(r.a, r.b): r.jaccard for r in similar_pairs(
+        members, "e", ["item"], bands=8, rows=2, min_jaccard=0.3, max_bucket=4,
+        max_levels=3).collect()}
+    for (a, b), j in got.items():
+        exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert a < b and j == exact and exact >= 0.3
+    same = [k for k in itertools.combinations(sorted(e for e in sets if e.startswith("same")), 2)]
+    assert all(k in got for k in same)
