@@ -17,9 +17,14 @@ pair inside such a shared set really occurs in two groups, so that step
 emits output pairs only.  Items present in fewer than ``min_groups`` groups
 cannot be part of a counted pair and are dropped first.
 
-The memberships and the light pairs are each used by several branches, so
-both are checkpointed to the shared folder: the input is read once, and a
-lost executor recomputes from the checkpoint rather than from the input.
+Items are replaced by 64-bit ids before any pairing, so pairs are joined,
+shuffled and counted as two longs whatever the items are; the items come
+back only for the pairs kept.  The memberships and the id table are
+checkpointed to the shared folder, so the input is read once, the ids stay
+fixed, and a lost executor recomputes from the checkpoint.  When no
+group is heavy (the usual case) the light pairs are the whole answer and
+are counted in a single pass; otherwise they feed several branches and are
+checkpointed too.
 """
 
 from __future__ import annotations
@@ -43,12 +48,14 @@ def co_occurring_pairs(members: DataFrame, group: str, item: str, min_groups: in
     if min_groups < 2:
         raise ValueError("min_groups must be at least 2")
     checkpoint_dir(members.sparkSession)
-    m = members.select(F.col(group).alias("_g"), F.col(item).alias("_i")).where(
-        F.col("_g").isNotNull() & F.col("_i").isNotNull()).distinct().checkpoint()
-
-    support = m.groupBy("_i").agg(F.count(F.lit(1)).alias("_k")).where(
-        F.col("_k") >= min_groups)
-    m = m.join(support.select("_i"), "_i", "left_semi")
+    occurrences = members.select(F.col(group).alias("_g"), F.col(item).alias("_item")).where(
+        F.col("_g").isNotNull() & F.col("_item").isNotNull()).distinct().checkpoint()
+
+    items = (occurrences.groupBy("_item").agg(F.count(F.lit(1)).alias("_k"))
+             .where(F.col("_k") >= min_groups)
+             .select("_item", F.monotonically_increasing_id().alias("_i"))
+             .checkpoint())
+    m = occurrences.join(items, "_item").select("_g", "_i")
     sizes = m.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     m = m.join(sizes, "_g").checkpoint()
     light = m.where(F.col("_n") <= heavy_size).select("_g", "_i")
@@ -58,8 +65,12 @@ def co_occurring_pairs(members: DataFrame, group: str, item: str, min_groups: in
         light.select("_g", F.col("_i").alias("item_a"))
         .join(light.select("_g", F.col("_i").alias("item_b")), "_g")
         .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_light"))
-        .checkpoint())
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_light")))
+    if heavy.isEmpty():
+        return _with_items(light_pairs.select(
+            "item_a", "item_b", F.col("_light").alias("n_groups")).where(
+            F.col("n_groups") >= min_groups), items)
+    light_pairs = light_pairs.checkpoint()
 
     shared = heavy.select(F.col("_g").alias("_g1"), "_i").join(
         heavy.select(F.col("_g").alias("_g2"), "_i"), "_i").where(F.col("_g1") < F.col("_g2"))
@@ -78,6 +89,15 @@ def co_occurring_pairs(members: DataFrame, group: str, item: str, min_groups: in
         .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_heavy")))
 
     n = F.coalesce(F.col("_light"), F.lit(0)) + F.coalesce(F.col("_heavy"), F.lit(0))
-    return (light_pairs.join(heavy_counts, ["item_a", "item_b"], "full")
-            .select("item_a", "item_b", n.cast("bigint").alias("n_groups"))
-            .where(F.col("n_groups") >= min_groups))
+    return _with_items(light_pairs.join(heavy_counts, ["item_a", "item_b"], "full")
+                       .select("item_a", "item_b", n.cast("bigint").alias("n_groups"))
+                       .where(F.col("n_groups") >= min_groups), items)
+
+
+def _with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of item ids turned back into items, the smaller item first."""
+    a = items.select(F.col("_i").alias("item_a"), F.col("_item").alias("_x"))
+    b = items.select(F.col("_i").alias("item_b"), F.col("_item").alias("_y"))
+    named = pairs.join(a, "item_a").join(b, "item_b")
+    return named.select(F.least("_x", "_y").alias("item_a"),
+                        F.greatest("_x", "_y").alias("item_b"), "n_groups")
