@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import (contamination, licences, neighbours, packing, token_lengths, toxicity, url_filter,
-                          web_archive)
+from playmart.llm import (contamination, licences, neighbours, packing, shingle_join, token_lengths, toxicity,
+                          url_filter, web_archive)
 from playmart.session import scratch_path
 from playmart.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     histories = web_archive.merge_index(spark.read.parquet(runs))
     return histories.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                             "url_key", "captured_at", "archive", "offset", "length")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 90% or more of their three-word shingles."""
+    return shingle_join.similar_groups(read_table(spark, folder, "documents"), words=3, percent=90)
