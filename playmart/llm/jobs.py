@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import (contamination, licences, neighbours, packing, shingle_join, token_lengths, toxicity,
-                          url_filter, web_archive)
+from playmart.llm import (contamination, licences, neighbours, packing, repeated_text, shingle_join,
+                          token_lengths, toxicity, url_filter, web_archive)
 from playmart.session import scratch_path
 from playmart.sources.tables import read_table
 
@@ -78,3 +78,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 90% or more of their three-word shingles."""
     return shingle_join.similar_groups(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that stand earlier in the corpus."""
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
