@@ -1,55 +1,26 @@
-"""Frequent items in bounded memory (Misra-Gries summaries), with exact counts.
-
-Each task keeps at most ``capacity`` counters over the rows it reads: a
-batch's counts are added to the summary, and when it holds more than
-``capacity`` items every counter is lowered by the (capacity + 1)-th
-largest and the non-positive ones are dropped.  Any item holding more
-than 1 / (capacity + 1) of a task's rows survives that task's summary.
-The summaries are merged by a distributed top-``capacity``, which yields a
-candidate set of bounded size, and a second pass counts the candidates
-exactly against a broadcast of that bounded set.
-"""
+"""Frequent items found in bounded memory, with exact counts."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def _summaries(capacity: int, cols: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: Counter = Counter()
-        for batch in batches:
-            columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist()
-                       for c in cols]
-            summary.update(Counter(zip(*columns)))
-            if len(summary) > capacity:
-                cut = sorted(summary.values(), reverse=True)[capacity]
-                summary = Counter({k: v - cut for k, v in summary.items() if v > cut})
-        if summary:
-            keys = list(summary)
-            out = pd.DataFrame({c: [k[i] for k in keys] for i, c in enumerate(cols)})
-            out["_c"] = [summary[k] for k in keys]
-            yield out
-    return run
 
 
 def heavy_hitters(df: DataFrame, cols: Sequence[str], share: float,
                   count_col: str = "count") -> DataFrame:
-    """Every ``cols`` value holding more than ``share`` of the rows, with its exact count."""
-    capacity = int(2 / share)
-    schema = StructType([df.schema[c] for c in cols] + [StructField("_c", LongType())])
-    partial = df.select(*cols).mapInPandas(_summaries(capacity, list(cols)), schema)
-    merged = partial.groupBy(*cols).agg(F.sum("_c").alias("_c"))
-    candidates = merged.orderBy(F.col("_c").desc()).limit(capacity).select(*cols)
-    # At most ``capacity`` candidates: safe to broadcast.
-    matched = df.join(F.broadcast(candidates), [df[c].eqNullSafe(candidates[c]) for c in cols],
-                      "left_semi")
-    counts = matched.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col))
-    total = df.count()
-    return counts.filter(F.col(count_col) > F.lit(share * total))
+    """Every ``cols`` value holding more than ``share`` of the rows, with its exact count.
+
+    A frequent-items sketch of fixed size names the candidates, at most four
+    times as many as can reach the share; a second pass counts them exactly.
+    """
+    key = F.xxhash64(*cols)
+    wanted = min(int(4 / share) + 1, 100_000)
+    sketch = df.select(key.alias("_key")).agg(
+        F.expr(f"approx_top_k(_key, {wanted}, {min(16 * wanted, 1_000_000)})").alias("_top"), F.count("*").alias("_total"))
+    # One row per candidate: a proven bound, so safe to broadcast.
+    candidates = sketch.select(F.explode("_top.item").alias("_key"), "_total")
+    counts = (df.select(*cols, key.alias("_key")).join(F.broadcast(candidates), "_key")
+              .groupBy(*cols).agg(F.count("*").alias(count_col), F.first("_total").alias("_total")))
+    return counts.filter(F.col(count_col) > share * F.col("_total")).drop("_total")

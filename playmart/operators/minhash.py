@@ -9,14 +9,8 @@ returned meets ``min_jaccard`` and carries its true similarity.  The
 banding decides recall: a pair of similarity J is a candidate with
 probability 1 - (1 - J**rows)**bands.
 
-A band bucket shared by very many entities (small sets of the same few hit
-items all hash alike) would pair every entity in it.  Such a bucket is
-split instead: its entities are keyed again by that band together with the
-next band (then the next two, ...), so a crowded bucket's pairs must agree
-on more minima.  Only entities agreeing on every minimum of the last level
-still pair inside a large bucket; such sets are nearly identical, so those
-pairs are mostly results.  Splitting lowers the recall of pairs in crowded
-buckets only.
+Every bucket is paired in full, since any limit would lose pairs; its pairs
+are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +20,8 @@ from pyspark.sql import functions as F
 
 from playmart.session import checkpoint_dir
 
-# Entities per band bucket above which the bucket is keyed again more finely.
-MAX_BUCKET = 1000
+# Every bucket's pairs are dealt to this many tasks, whatever the bucket's size.
+BLOCKS = 4
 
 
 def minhash_signatures(members: DataFrame, entity: str, item_cols: list[str],
@@ -39,44 +33,21 @@ def minhash_signatures(members: DataFrame, entity: str, item_cols: list[str],
 
 
 def similar_pairs(members: DataFrame, entity: str, item_cols: list[str], bands: int, rows: int,
-                  min_jaccard: float, max_bucket: int = MAX_BUCKET,
-                  max_levels: int = 4) -> DataFrame:
+                  min_jaccard: float) -> DataFrame:
     """Pairs (``a`` < ``b``) of entities whose item sets have Jaccard >= ``min_jaccard``.
 
-    ``members`` holds one row per distinct (entity, item).  Band buckets of
-    more than ``max_bucket`` entities are keyed again with up to
-    ``max_levels - 1`` further bands.
+    ``members`` holds one row per distinct (entity, item).  All entities of a
+    band bucket are paired; more ``rows`` per band keep buckets of unlike
+    entities small, and more ``bands`` keep the share of pairs found.
     """
     checkpoint_dir(members.sparkSession)
-    sig = minhash_signatures(members, entity, item_cols, bands * rows).select(
-        F.col(entity).alias("_e"),
-        F.array(*[F.col(f"_h{i}") for i in range(bands * rows)]).alias("_sig")).checkpoint()
-    pending = sig.select("_e", "_sig", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
-                         .alias("_b"))
-    last = min(max_levels, bands) - 1
-    buckets = []
-    for level in range(last + 1):
-        minima = [F.col("_sig")[((F.col("_b") + i) % bands) * rows + j]
-                  for i in range(level + 1) for j in range(rows)]
-        keyed = pending.select("_e", "_sig", "_b", F.lit(level).alias("_lvl"),
-                               F.xxhash64(*minima).alias("_key"))
-        sizes = keyed.groupBy("_lvl", "_b", "_key").agg(F.count(F.lit(1)).alias("_c"))
-        keyed = keyed.join(sizes, ["_lvl", "_b", "_key"])
-        settled = keyed if level == last else keyed.filter(F.col("_c") <= max_bucket)
-        buckets.append(settled.select("_lvl", "_b", "_key", "_e"))
-        if level == last:
-            break
-        pending = keyed.filter(F.col("_c") > max_bucket).select("_e", "_sig", "_b").checkpoint()
-        if pending.isEmpty():
-            break
-    banded = buckets[0]
-    for part in buckets[1:]:
-        banded = banded.unionByName(part)
-    left, right = banded.alias("l"), banded.alias("r")
-    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("_lvl", "_b", "_key")]
-    candidates = left.join(right, same[0] & same[1] & same[2]
-                           & (F.col("l._e") < F.col("r._e"))).select(
-        F.col("l._e").alias("a"), F.col("r._e").alias("b")).distinct()
+    minima = [F.xxhash64(*[F.col(f"_h{band * rows + row}") for row in range(rows)]) for band in range(bands)]
+    banded = minhash_signatures(members, entity, item_cols, bands * rows).select(
+        F.col(entity).alias("_e"), F.posexplode(F.array(*minima)).alias("_b", "_key")).checkpoint()
+    left = banded.select(F.col("_e").alias("a"), "_b", "_key", F.pmod(F.xxhash64("_e"), F.lit(BLOCKS)).alias("_block"))
+    right = banded.select(F.col("_e").alias("b"), "_b", "_key",
+                          F.explode(F.array(*[F.lit(n).cast("long") for n in range(BLOCKS)])).alias("_block"))
+    candidates = left.join(right, ["_b", "_key", "_block"]).where("a < b").select("a", "b").distinct()
     item = F.struct(*[F.col(c) for c in item_cols]).alias("_item")
     m = members.select(F.col(entity).alias("_e"), item)
     sizes = m.groupBy("_e").agg(F.count(F.lit(1)).alias("_n"))

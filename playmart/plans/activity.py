@@ -52,7 +52,7 @@ def rule_violations(events: DataFrame) -> DataFrame:
         "play_incomplete": _is_play() & (F.col("song").isNull() | F.col("artist").isNull()
                                       | F.col("length").isNull()),
         "page_variant": (F.col("page") != F.lit(PLAY_PAGE))
-        & (F.lower(F.trim(F.col("page"))) == F.lit(PLAY_PAGE.lower())),
+        & (F.lower(F.regexp_replace("page", r"^\s+|\s+$", "")) == F.lit(PLAY_PAGE.lower())),
         "anonymous_login": (F.col("auth") == F.lit("Logged In")) & F.col("userId").isNull(),
         "repeated_row": F.col("n_copies") > 1,
     }

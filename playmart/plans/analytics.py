@@ -113,8 +113,8 @@ def top_song_award(songplays: DataFrame, songs: DataFrame, artists: DataFrame) -
     """
     rows = songplays.filter(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
     counts = count_by(rows, ["song_id", "artist_id"])
-    best = counts.agg(F.max("total_played")).first()[0]
-    winners = counts.filter(F.col("total_played") == F.lit(best))
+    placed = counts.withColumn("_place", F.rank().over(Window.orderBy(F.desc("total_played"))))
+    winners = placed.filter("_place = 1").drop("_place")
     titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
     named = lookup_dimension(winners, titles, "song_id", "left")
     named = lookup_dimension(named, artists.select("artist_id", "name"), "artist_id", "left")

@@ -9,9 +9,12 @@ driver, to decide when to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators import components
 from playmart.operators.relational import plays
 from playmart.operators.sequences import with_previous
 from playmart.session import checkpoint_dir
@@ -37,7 +40,7 @@ def artist_nodes(events: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-10, max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-10, checkpoint_every: int = 5) -> DataFrame:
     """PageRank with weighted edges; dangling nodes spread their score evenly.
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst``, ``weight``.
@@ -54,7 +57,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
         "node", F.col("_has_out").isNull().alias("_dangling")).checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
     dangling = flags.filter("_dangling").count() / n
-    for i in range(max_iter):
+    for i in count():
         passed = ranks.join(links, ranks["node"] == links["src"]).groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("_share")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -79,29 +82,10 @@ def artist_pagerank(events: DataFrame) -> DataFrame:
     return ranks.select(F.col("node").alias("artist"), "score")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000,
-                         checkpoint_every: int = 5) -> DataFrame:
-    """Label every node with the smallest node of its component (undirected edges).
-
-    Min-label propagation: each round a node takes the least label among
-    itself and its neighbours, until no label changes.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(max_iter):
-        offered = labels.join(both, labels["node"] == both["src"]).groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("_offer"))
-        new = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", F.col("label"))).alias("label"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component (undirected edges)."""
+    found = components.connected_components(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def artist_communities(events: DataFrame, min_moves: int = 3) -> DataFrame:

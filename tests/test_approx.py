@@ -107,7 +107,7 @@ def test_top_songs_on_odd_rows(spark, data_root):
     assert got == {k: c for k, c in counts.items() if c > 0.001 * len(plays)}
 
 
-def test_crowded_buckets_split_without_losing_identical_sets(spark):
+def test_crowded_buckets_keep_all_their_pairs(spark):
     # Made-up sets: a crowd of identical sets, a crowd sharing hit items, and random ones.
     import random
 
@@ -120,8 +120,7 @@ def test_crowded_buckets_split_without_losing_identical_sets(spark):
     rows = [(e, i) for e, items in sets.items() for i in items]
     members = spark.createDataFrame(rows, "e string, item int")
     got = {(r.a, r.b): r.jaccard for r in similar_pairs(
-        members, "e", ["item"], bands=8, rows=2, min_jaccard=0.3, max_bucket=4,
-        max_levels=3).collect()}
+        members, "e", ["item"], bands=8, rows=2, min_jaccard=0.3,).collect()}
     for (a, b), j in got.items():
         exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         assert a < b and j == exact and exact >= 0.3

@@ -70,3 +70,11 @@ def test_communities_match_union_find(spark, data_root, scale):
     expected = {a: find(a) for a in nodes}
     got = {row.artist: row.component for row in graph.artist_communities(spark, folder).collect()}
     assert got == expected
+
+
+def test_long_chains_reach_one_component(spark):
+    from playmart.operators.components import connected_components
+
+    edges = [(i, i + 1) for i in range(300)] + [(1000, 1001), (5000, 5000)]
+    found = dict(connected_components(spark.createDataFrame(edges, "u int, v int")).collect())
+    assert found == {**{i: 0 for i in range(301)}, 1000: 1000, 1001: 1000, 5000: 5000}

@@ -140,3 +140,35 @@ def test_reads_nested_raw_files(spark, tmp_path):
                     ("top.json", 1, None, False)]
     files = parse_song_files(read_song_files(spark, str(tmp_path / "song_data"))).collect()
     assert [(r.song_id, r.artist_name, r.year) for r in files] == [("S1", "Ash", 2001)]
+
+
+def test_records_that_only_look_complete_are_malformed(spark):
+    # Made-up records: deliberately malformed shapes and numbers, then good ones.
+    from playmart.sources.jsonlog import parse_event_lines
+
+    bad = ['{"userId": 1}] trash }', "{'userId': 5}", '{"length": "NaN"}', '{"length": "Infinity"}',
+           '{"length": "1.5d"}', '{"length": "0x1p3"}', '{"userId": 1}, {"userId": 2}', '{"userId": 1} {"a": 2}']
+    good = ['{"userId": "7", "length": 1.5e2}', ' {"length": "-0.25", "extra": {"a": [1, 2]}} ']
+    lines = spark.createDataFrame([("f", n, body) for n, body in enumerate(bad + good)],
+                                  "source_file string, line_no int, body string")
+    found = {row.line_no: row.reason for row in parse_event_lines(lines).collect()}
+    assert [n for n in found if found[n] is None] == [len(bad), len(bad) + 1]
+
+
+def test_raw_folders_load_from_the_command_line(spark, tmp_path):
+    # Made-up log line and catalog file in nested folders.
+    from playmart.__main__ import main
+    from playmart.warehouse import Warehouse
+
+    logs, songs = tmp_path / "logs/2025/01", tmp_path / "songs/A/B"
+    logs.mkdir(parents=True), songs.mkdir(parents=True)
+    (logs / "day.json").write_text('{"page": "NextSong", "song": "Hum", "artist": "Ann", "userId": "3", '
+                                   '"ts": 1735700000, "level": "free", "sessionId": 1, "itemInSession": 0}\n')
+    (songs / "TR1.json").write_text('{"song_id": "SO1", "title": "Hum", "artist_id": "AR1", '
+                                    '"artist_name": "Ann", "year": 2001, "duration": 10.5}')
+    place = ["--root", str(tmp_path / "root"), "--database", "from_folders"]
+    main(["load", "--log-lines", str(tmp_path / "logs"), "--song-files", str(tmp_path / "songs"), *place])
+    played = spark.table("from_folders.songplays").collect()
+    assert [(row.user_id, row.song_id, row.artist_id) for row in played] == [(3, "SO1", "AR1")]
+    main(["reset", *place])
+    assert spark.table("from_folders.songplays").count() == 0
