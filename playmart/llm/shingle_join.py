@@ -131,6 +131,25 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     return large.unionByName(small)
 
 
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose rarest shingles leave room for the shared ones needed.
+
+    A shingle of one prefix that comes before the other prefix's end, but is
+    not in it, is not in the other set at all.
+    """
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.struct("n", "prefix").alias(f"{name}_set"))
+
+    def missing(one: str, other: str) -> Column:
+        end = F.element_at(f"{other}_set.prefix", -1)
+        return F.size(F.array_except(F.filter(f"{one}_set.prefix", lambda key: key <= end), f"{other}_set.prefix"))
+
+    needed = F.ceil((F.col("a_set.n") + F.col("b_set.n")) * percent / (100 + percent) - 1e-9)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((F.col("a_set.n") - missing("a", "b") >= needed) & (F.col("b_set.n") - missing("b", "a") >= needed))
+            .select("a", "b"))
+
+
 def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +212,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     first = (crowded.where((F.col("doc_id") != F.col("leader")) & may_link("n", "leader_n", "place", "leader_place"))
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
-    links = _stored(_linked(documents, _stored(first, "shingle-pairs"), words, percent), "shingle-links")
+    likely = _stored(_likely(first, sketches, percent), "shingle-pairs")
+    links = _stored(_linked(documents, likely, words, percent), "shingle-links")
     groups = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     # Within a list, members that the leader's group lacks may still link with any other.
@@ -211,7 +231,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                      & may_link("n", "other_n", "place", "other_place"))
               .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
               .distinct())
-    more = _linked(documents, _stored(second, "shingle-pairs"), words, percent)
+    likely = _stored(_likely(second, sketches, percent), "shingle-pairs")
+    more = _linked(documents, likely, words, percent)
     joined = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionAll(more)
     final = connected_components(joined).select(F.col("node").alias("class_id"), "component")
     # Every document takes its class's group; classes without links are groups themselves.
