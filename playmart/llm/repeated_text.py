@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,7 +140,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 data, offsets = text_bytes(part.column("text"))
-                lists = part.column("anchors")
+                lists = pc.fill_null(part.column("anchors"), [])
                 rows = lists.flatten()
                 texts = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
                 start, more, before = (rows.field(name).to_numpy().astype(np.int64)
@@ -155,7 +156,8 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                      rows.field("before"), context.cast(pa.binary())],
                     ["anchor", "doc_id", "start", "before", "context"])
 
-    contexts = (documents.join(by_document, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
+    # All documents are joined, as in remove_repeats, so that their texts are shuffled once for both.
+    contexts = (documents.join(by_document, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
         cut, "anchor bigint, doc_id bigint, start bigint, before smallint, context binary")
         .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))))
 
