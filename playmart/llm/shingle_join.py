@@ -17,6 +17,12 @@ from playmart.session import scratch_path
 #: Shingle occurrences are counted in this many counters, whatever the size of the corpus.
 COUNTERS = 1 << 20
 SLICES = 64
+#: Bits of a set's parities, in words of 64, and of the wide ones that sets of more shingles than WIDE_FROM have too.
+PARITY_WORDS = 8
+WIDE_WORDS = 128
+WIDE_FROM = 1000
+#: Places of the table that tells which texts may be needed, whatever the size of the corpus (8 MB).
+PLACES = 1 << 26
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -69,18 +75,27 @@ def _crowding(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, words: int, percent: int, crowding: np.ndarray) -> DataFrame:
-    """Each document's set size, a fingerprint of its set, and its rarest shingles in a common order.
+    """Each document's set size, a fingerprint of its set, its rarest shingles in a common order, and parities.
 
     Two sets of the wanted similarity share a shingle among their first
-    n - ceil(n * percent / 100) + 1, and two shingles with one more.
+    n - ceil(n * percent / 100) + 1, and two shingles with one more. Each
+    parity bit tells whether the set has an odd number of the shingles that
+    hash to it, so two sets differ in at least as many shingles as bits. Large
+    sets fill ``parity`` evenly and are told apart by ``wide``.
     """
     sent = documents.sparkSession.sparkContext.broadcast(crowding)
+    names = [f"w{n}" for n in range(PARITY_WORDS)]
+
+    def parity(shingles: np.ndarray, words_of_64: int) -> np.ndarray:
+        bits = 64 * words_of_64
+        odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = sent.value.astype(np.uint64) << np.uint64(56)
         for batch in batches:
             for part in text_slices(batch):
-                sizes, low, high, prefixes = [], [], [], []
+                sizes, low, high, prefixes, parities, wide = [], [], [], [], [], []
                 for shingles in _shingle_sets(part, words):
                     n = len(shingles)
                     keys = np.sort(steps[(shingles >> np.uint64(44)).astype(np.int64)] | shingles >> np.uint64(8))
@@ -88,12 +103,17 @@ def _prefixes(documents: DataFrame, words: int, percent: int, crowding: np.ndarr
                     low.append(shingles.sum(dtype=np.uint64).astype(np.int64))
                     high.append(mix(shingles).sum(dtype=np.uint64).astype(np.int64))
                     prefixes.append(keys[:n + 2 - -(-n * percent // 100)].astype(np.int64))
+                    parities.append(parity(shingles, PARITY_WORDS))
+                    wide.append(parity(shingles, WIDE_WORDS) if n > WIDE_FROM else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()),
-                     pa.array(high, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["doc_id", "n", "low", "high", "prefix"])
+                     pa.array(high, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                     pa.StructArray.from_arrays([pa.array(word) for word in np.array(parities).T], names),
+                     pa.array(wide, pa.list_(pa.int64()))],
+                    ["doc_id", "n", "low", "high", "prefix", "parity", "wide"])
 
-    return documents.mapInArrow(order, "doc_id bigint, n bigint, low bigint, high bigint, prefix array<bigint>")
+    return documents.mapInArrow(order, "doc_id bigint, n bigint, low bigint, high bigint, prefix array<bigint>, "
+                                f"parity struct<{', '.join(f'{name}: bigint' for name in names)}>, wide array<bigint>")
 
 
 def _prefix_length(n: Column, percent: int) -> Column:
@@ -112,7 +132,7 @@ def light_boundary(percent: int, list_length: float) -> int:
     return n
 
 
-def _postings(sets: DataFrame, percent: int) -> DataFrame:
+def _postings(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     """What similar sets meet by: ``key``, with the set's id, size and the shingle's place in its order.
 
     Small sets list every pair of shingles of their prefix and meet other
@@ -120,8 +140,6 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     resemble a large one, stand in the inverted list of each prefix shingle.
     """
     length = _prefix_length(F.col("n"), percent)
-    count, distinct = sets.agg(F.count("*"), F.approx_count_distinct(F.element_at("prefix", 1))).first()
-    boundary = light_boundary(percent, count / max(distinct, 1))
     large = (sets.where(F.col("n") >= F.lit(boundary + 1) * percent / 100)
              .select("doc_id", "n", F.posexplode(F.slice("prefix", F.lit(1), length)).alias("place", "key")))
     pairs = F.flatten(F.transform("prefix", lambda a, i: F.transform(
@@ -131,25 +149,55 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     return large.unionByName(small)
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose rarest shingles leave room for the shared ones needed.
+def _differing(one: str, other: str) -> Column:
+    """In how many bits two sets' parities differ; the sets differ in as many shingles at least."""
+    return sum(F.bit_count(F.col(f"{one}.w{k}").bitwiseXOR(F.col(f"{other}.w{k}"))) for k in range(PARITY_WORDS))
 
-    A shingle of one prefix that comes before the other prefix's end, but is
-    not in it, is not in the other set at all.
-    """
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.struct("n", "prefix").alias(f"{name}_set"))
 
-    def missing(one: str, other: str) -> Column:
-        end = F.element_at(f"{other}_set.prefix", -1)
-        return F.size(F.array_except(F.filter(f"{one}_set.prefix", lambda key: key <= end), f"{other}_set.prefix"))
+def _within(differing: Column, shingles: Column, percent: int) -> Column:
+    """Whether sets of so many ``shingles`` together can be similar with that many in one of them only."""
+    return differing * (100 + percent) <= shingles * (100 - percent)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose parities leave room for the similarity wanted."""
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"{name}_n"),
+                           F.col("parity").alias(f"{name}_parity"), F.col("wide").alias(f"{name}_wide"))
 
-    needed = F.ceil((F.col("a_set.n") + F.col("b_set.n")) * percent / (100 + percent) - 1e-9)
+    shingles = F.col("a_n") + F.col("b_n")
+    wide = F.aggregate(F.zip_with("a_wide", "b_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                       lambda total, bits: total + bits)
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((F.col("a_set.n") - missing("a", "b") >= needed) & (F.col("b_set.n") - missing("b", "a") >= needed))
+            .where(_within(_differing("a_parity", "b_parity"), shingles, percent)
+                   & F.coalesce(_within(wide, shingles, percent), F.lit(True)))
             .select("a", "b"))
 
 
+def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ids are in ``wanted``.
+
+    A table of fixed size, with a bit for the hash of each wanted id, lets most
+    other texts end where they are read. The join after it decides.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES)) + 1
+    table = np.zeros(PLACES // 8, np.uint8)
+    marked = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    for row in marked.toLocalIterator():
+        table[(row.part - 1) * len(row.bits):row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    sent = documents.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy() - 1
+            marks = sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(marks.astype(bool)))
+
+    return (documents.select("doc_id", "text", place.alias("place")).mapInArrow(choose, "doc_id bigint, text string")
+            .join(wanted, "doc_id", "left_semi"))
+
+
 def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +208,7 @@ def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) ->
                                                  ["doc_id", "shingles"])
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _stored(documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+    sets = _stored(_texts_of(documents, wanted)
                    .mapInArrow(shingle, "doc_id bigint, shingles array<bigint>"), "shingle-sets")
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
@@ -196,7 +244,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     same = ["n", "low", "high"]
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     sets = (filled.groupBy(*same).agg(F.min_by("prefix", "doc_id").alias("prefix"), F.min("doc_id").alias("doc_id")))
-    postings = _postings(sets, percent)
+    count, distinct = filled.agg(F.approx_count_distinct(F.xxhash64(*same)),
+                                 F.approx_count_distinct(F.element_at("prefix", 1))).first()
+    postings = _postings(sets, percent, light_boundary(percent, count / max(distinct, 1)))
     # Most shingles stand in one document only; their lists end here.
     leaders = (postings.groupBy("key")
                .agg(F.count("*").alias("members"), F.min(F.struct("place", "doc_id", "n")).alias("leader"))
@@ -219,16 +269,18 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     # Within a list, members that the leader's group lacks may still link with any other.
     group_of = groups.select(F.col("node").alias("doc_id"), F.col("component"))
     rest = (crowded.where("members > 2 and doc_id <> leader").join(group_of, "doc_id", "left")
+            .join(sketches.select("doc_id", "parity"), "doc_id")
             .join(groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_group")), "leader", "left")
-            .select("key", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"),
+            .select("key", "doc_id", "n", "place", "parity", F.coalesce("component", "doc_id").alias("component"),
                     F.coalesce("leader_group", "leader").alias("leader_group")))
     outside = rest.where("component <> leader_group")
-    others = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")),
+    others = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "parity", "component")),
                          (F.col("component") == F.col("leader_group")).alias("inside"))
     second = (outside.join(others, "key")
               .where((F.col("component") != F.col("other_component"))
                      & (F.col("inside") | (F.col("doc_id") < F.col("other_doc_id")))
-                     & may_link("n", "other_n", "place", "other_place"))
+                     & may_link("n", "other_n", "place", "other_place")
+                     & _within(_differing("parity", "other_parity"), F.col("n") + F.col("other_n"), percent))
               .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
               .distinct())
     likely = _stored(_likely(second, sketches, percent), "shingle-pairs")
