@@ -45,6 +45,7 @@ def find_licences(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     coefficient of their sets of word bigrams. Sets of sizes a and b reach it
     only if a >= b * min_dice / (2 - min_dice), so lines and templates of
     other sizes are never compared; the others meet through shared bigrams.
+    The templates, a short list, are sent to every task.
 
     Returns the best template per line: ``doc_id``, ``line`` (from 0),
     ``licence``, ``dice`` and the line's text as ``notice``. Ties go to the
@@ -57,18 +58,19 @@ def find_licences(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
                  .select("template", "licence", _bigrams(_words(F.col("wording"))).alias("bigrams"))
                  .withColumn("template_size", F.size("bigrams")))
     slack = min_dice / (2 - min_dice)
-    smallest, largest = templates.agg(F.min("template_size"), F.max("template_size")).first()
-    # A line of n letters has at most n / 2 words, and no notice has words this long on average.
+    known = F.array(*[F.lit(row.bigram) for row in
+                      templates.select(F.explode("bigrams").alias("bigram")).distinct().collect()])
     lines = (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-             .where(F.length("notice").between(2 * smallest * slack, 40 * (largest / slack + 1)))
-             .withColumn("bigrams", _bigrams(_words(F.col("notice"))))
-             .withColumn("size", F.size("bigrams"))
-             .where(F.col("size").between(smallest * slack, largest / slack)))
+             .withColumn("words", _words(F.col("notice")))
+             .withColumn("bigrams", _bigrams(F.col("words"))))
+    # Whatever template a line resembles, it shares this part of its bigrams with the templates.
+    resembling = F.size(F.array_intersect("bigrams", known)) >= slack * F.size("bigrams")
     index = templates.select("template", "licence", "template_size", F.explode("bigrams").alias("bigram"))
     fits = (F.col("size") >= slack * F.col("template_size")) & (F.col("template_size") >= slack * F.col("size"))
     dice = 2 * F.count_distinct("bigram") / (F.first("size") + F.first("template_size"))
-    return (lines.select("doc_id", "line", "notice", "size", F.explode("bigrams").alias("bigram"))
-            .join(index, "bigram").where(fits)
+    return (lines.select("doc_id", "line", "notice", F.size("bigrams").alias("size"),
+                         F.explode_outer(F.when(resembling, F.col("bigrams"))).alias("bigram"))
+            .join(F.broadcast(index), "bigram").where(fits)
             .groupBy("doc_id", "line", "notice", "template", "licence").agg(dice.alias("dice"))
             .where(F.col("dice") >= min_dice)
             .groupBy("doc_id", "line", "notice")
