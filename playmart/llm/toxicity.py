@@ -40,39 +40,59 @@ class BlockMaxIndex:
 
     The largest weights bound the cosine of every vector in a block, so blocks
     that cannot hold one of the k nearest are skipped and results stay exact.
+    Terms that a share ``common`` of the vectors or more hold keep a weight for
+    every vector instead of a list, which is quicker to add up. Vectors are
+    laid out by their most frequent term, so that those of one language or
+    subject share blocks and the others are skipped.
     """
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, block: int = 128):
-        self.size, self.block = len(vectors), block
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, block: int = 128,
+                 common: float = 1 / 32):
+        self.size, self.block, blocks = len(vectors), block, -(-len(vectors) // block)
+        held = np.bincount(np.concatenate([t for t, _ in vectors]), minlength=terms)
+        self.places = np.argsort([t[np.argmax(held[t])] if len(t) else terms for t, _ in vectors], kind="stable")
+        vectors = [vectors[place] for place in self.places]
         owners = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
         ids = np.concatenate([t for t, _ in vectors])
         weights = np.concatenate([w for _, w in vectors])
+        self.largest = np.zeros((terms, blocks))
+        np.maximum.at(self.largest, (ids, owners // block), weights)
+        frequent = held >= common * len(vectors)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.whole = np.zeros((frequent.sum(), blocks, block))
+        dense = frequent[ids]
+        self.whole[self.row[ids[dense]], owners[dense] // block, owners[dense] % block] = weights[dense]
+        ids, owners, weights = ids[~dense], owners[~dense], weights[~dense]
         order = np.argsort(ids, kind="stable")
         self.owners, self.weights = owners[order], weights[order]
         self.starts = np.searchsorted(ids[order], np.arange(terms + 1))
-        self.largest = np.zeros((terms, -(-len(vectors) // block)))
-        np.maximum.at(self.largest, (ids, owners // block), weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k vectors of greatest cosine above zero, best first, ties to the smaller place."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        owners = np.concatenate([self.owners[s] for s in spans])
-        parts = np.concatenate([self.weights[s] * w for s, w in zip(spans, weights)])
+        spans = [slice(start, end) for start, end in zip(self.starts[terms], self.starts[terms + 1])]
+        listed = np.bincount(np.concatenate([self.owners[s] for s in spans]),
+                             np.concatenate([self.weights[s] * w for s, w in zip(spans, weights)]),
+                             self.largest.shape[1] * self.block).reshape(-1, self.block)
+        rows = self.row[terms]
+        rows, row_weights = rows[rows >= 0], weights[rows >= 0]
+        scores = np.zeros(listed.shape)
+
+        def scan(blocks: np.ndarray) -> None:
+            shared = self.whole[rows[:, None], blocks].reshape(len(rows), len(blocks) * self.block)
+            scores[blocks] = listed[blocks] + (row_weights @ shared).reshape(len(blocks), self.block)
+
         bounds = weights @ self.largest[terms]
-        blocks = owners // self.block
         # The most promising blocks give a k-th best cosine that most others cannot reach.
         first = bounds >= np.partition(bounds, -min(8, len(bounds)))[-min(8, len(bounds))]
-        some = first[blocks]
-        scores = np.bincount(owners[some], parts[some], self.size)
-        reached = np.partition(scores, -k)[-k] if self.size > k else 0.0
-        rest = (~first & (bounds >= reached - 1e-12))[blocks]
-        if rest.any():
-            scores += np.bincount(owners[rest], parts[rest], self.size)
+        scan(np.flatnonzero(first))
+        reached = np.partition(scores, -k, axis=None)[-k] if self.size > k else 0.0
+        scan(np.flatnonzero(~first & (bounds >= reached - 1e-12)))
+        scores = scores.ravel()
         found = np.flatnonzero(scores > 0)
         if len(found) > k:
             found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
-        found = found[np.argsort(-scores[found], kind="stable")][:k]
-        return found, scores[found]
+        found = found[np.lexsort((self.places[found], -scores[found]))][:k]
+        return self.places[found], scores[found]
 
 
 class NeighbourModel:
