@@ -58,7 +58,7 @@ def rolling_7day_song_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_songs_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's ten songs that grew most over the week before."""
-    week = F.to_date(F.date_trunc("week", "start_time")).alias("week_start")
+    week = F.trunc(F.col("start_time").cast("date"), "week").alias("week_start")
     return catalog.trending_songs_weekly(weighted_songplays(spark, folder, week))
 
 

@@ -108,8 +108,8 @@ def rolling_7day_song_plays(songplays: DataFrame) -> DataFrame:
 
 def trending_songs_weekly(songplays: DataFrame, k: int = 10) -> DataFrame:
     """Each Monday-based week's ``k`` songs with the largest growth over the week before."""
-    week = F.col("week_start") if "week_start" in songplays.columns else F.to_date(
-        F.date_trunc("week", "start_time"))
+    week = F.col("week_start") if "week_start" in songplays.columns else F.trunc(
+        F.col("start_time").cast("date"), "week")
     rows = songplays.filter(F.col("song_id").isNotNull() & week.isNotNull())
     weekly = rows.groupBy(week.alias("week_start"), "song_id").agg(
         F.sum(row_weight(songplays)).cast("long").alias("plays"))
