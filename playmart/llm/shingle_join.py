@@ -174,11 +174,12 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``wanted``.
+def _sets_of(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the documents whose ids are in ``wanted``, and of a few others.
 
     A table of fixed size, with a bit for the hash of each wanted id, lets most
-    other texts end where they are read. The join after it decides.
+    other texts end where they are read, so no text is shuffled. Joins with the
+    wanted pairs drop the sets of those that share a bit.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES)) + 1
     table = np.zeros(PLACES // 8, np.uint8)
@@ -188,28 +189,23 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         table[(row.part - 1) * len(row.bits):row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     sent = documents.sparkSession.sparkContext.broadcast(table)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column("place").to_numpy() - 1
             marks = sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            yield batch.select(["doc_id", "text"]).filter(pa.array(marks.astype(bool)))
+            for part in text_slices(batch.filter(pa.array(marks.astype(bool)))):
+                sets = [s.astype(np.int64) for s in _shingle_sets(part, words)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+                                                 ["doc_id", "shingles"])
 
-    return (documents.select("doc_id", "text", place.alias("place")).mapInArrow(choose, "doc_id bigint, text string")
-            .join(wanted, "doc_id", "left_semi"))
+    return (documents.select("doc_id", "text", place.alias("place"))
+            .mapInArrow(shingle, "doc_id bigint, shingles array<bigint>"))
 
 
 def _linked(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough."""
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                sets = [s.astype(np.int64) for s in _shingle_sets(part, words)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                                 ["doc_id", "shingles"])
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _stored(_texts_of(documents, wanted)
-                   .mapInArrow(shingle, "doc_id bigint, shingles array<bigint>"), "shingle-sets")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = _stored(_sets_of(documents, wanted, words), "shingle-sets")
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
