@@ -14,6 +14,8 @@ from playmart.llm.hashing import SIGNS, word_hashes
 
 #: Documents scoring this much or more count as toxic.
 THRESHOLD = 0.7
+#: Texts whose nearest examples are searched at a time.
+SEARCHED = 256
 SCORES = "doc_id bigint, score double, nearest array<bigint>, similarities array<double>"
 
 
@@ -58,41 +60,54 @@ class BlockMaxIndex:
         self.largest = np.zeros((terms, blocks))
         np.maximum.at(self.largest, (ids, owners // block), weights)
         frequent = held >= common * len(vectors)
-        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
-        self.whole = np.zeros((frequent.sum(), blocks, block))
+        self.frequent = np.flatnonzero(frequent)
+        self.whole = np.zeros((blocks, len(self.frequent), block))
         dense = frequent[ids]
-        self.whole[self.row[ids[dense]], owners[dense] // block, owners[dense] % block] = weights[dense]
+        row = np.searchsorted(self.frequent, ids[dense])
+        self.whole[owners[dense] // block, row, owners[dense] % block] = weights[dense]
         ids, owners, weights = ids[~dense], owners[~dense], weights[~dense]
         order = np.argsort(ids, kind="stable")
         self.owners, self.weights = owners[order], weights[order]
         self.starts = np.searchsorted(ids[order], np.arange(terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k vectors of greatest cosine above zero, best first, ties to the smaller place."""
-        spans = [slice(start, end) for start, end in zip(self.starts[terms], self.starts[terms + 1])]
-        listed = np.bincount(np.concatenate([self.owners[s] for s in spans]),
-                             np.concatenate([self.weights[s] * w for s, w in zip(spans, weights)]),
-                             self.largest.shape[1] * self.block).reshape(-1, self.block)
-        rows = self.row[terms]
-        rows, row_weights = rows[rows >= 0], weights[rows >= 0]
-        scores = np.zeros(listed.shape)
-
-        def scan(blocks: np.ndarray) -> None:
-            shared = self.whole[rows[:, None], blocks].reshape(len(rows), len(blocks) * self.block)
-            scores[blocks] = listed[blocks] + (row_weights @ shared).reshape(len(blocks), self.block)
-
-        bounds = weights @ self.largest[terms]
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``vectors`` the k of greatest cosine above zero, best first, ties to the smaller place."""
+        count, blocks = len(vectors), len(self.whole)
+        owners = np.repeat(np.arange(count), [len(t) for t, _ in vectors])
+        terms = np.concatenate([t for t, _ in vectors])
+        weights = np.concatenate([w for _, w in vectors])
+        spread = np.zeros((count, len(self.largest)))
+        spread[owners, terms] = weights
+        bounds = spread @ self.largest
+        common = spread[:, self.frequent]
+
+        lengths = self.starts[terms + 1] - self.starts[terms]
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[terms] - np.cumsum(lengths) + lengths, lengths)
+        scores = np.bincount(np.repeat(owners * (blocks * self.block), lengths) + self.owners[at],
+                             np.repeat(weights, lengths) * self.weights[at],
+                             count * blocks * self.block).astype(float, copy=False).reshape(count, blocks, self.block)
+
+        def scan(wanted: np.ndarray) -> None:
+            for n in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, n])
+                scores[rows, n] += common[rows] @ self.whole[n]
+
         # The most promising blocks give a k-th best cosine that most others cannot reach.
-        first = bounds >= np.partition(bounds, -min(8, len(bounds)))[-min(8, len(bounds))]
-        scan(np.flatnonzero(first))
-        reached = np.partition(scores, -k, axis=None)[-k] if self.size > k else 0.0
-        scan(np.flatnonzero(~first & (bounds >= reached - 1e-12)))
-        scores = scores.ravel()
-        found = np.flatnonzero(scores > 0)
-        if len(found) > k:
-            found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
-        found = found[np.lexsort((self.places[found], -scores[found]))][:k]
-        return self.places[found], scores[found]
+        best = np.argpartition(bounds, -min(8, blocks), axis=1)[:, -min(8, blocks):]
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, best, True, axis=1)
+        scan(first)
+        seen = np.take_along_axis(scores, best[:, :, None], axis=1).reshape(count, -1)
+        reached = np.partition(seen, -k, axis=1)[:, -k] - 1e-12 if seen.shape[1] > k else np.zeros(count)
+        others = ~first & (bounds >= reached[:, None])
+        scan(others)
+        # Equal vectors tie whatever the order of the sums.
+        rows, n, m = np.nonzero((scores >= np.maximum(reached, 1e-12)[:, None, None]) & (first | others)[:, :, None])
+        found, cosines = self.places[n * self.block + m], np.round(scores[rows, n, m], 12)
+        order = np.lexsort((found, -cosines, rows))
+        ends = np.searchsorted(rows, np.arange(count + 1))
+        return [(found[part], cosines[part]) for part in
+                (order[start:min(start + k, end)] for start, end in zip(ends[:-1], ends[1:]))]
 
 
 class NeighbourModel:
@@ -133,23 +148,29 @@ class NeighbourModel:
         weights = self.votes if not without.any() else self.votes * without
         self.plain = float((weights * self.labels).sum() / weights.sum())
         del self.counted
-        found = np.array([self._vote(terms, weights, place)[0] for place, (terms, weights) in enumerate(vectors)])
+        found = np.array([vote for vote, _, _ in self._votes(vectors, leave_out=True)])
         self.slope, self.shift = _logistic_fit(_logit(found), self.labels, self.votes)
 
-    def _vote(self, terms, weights, leave_out=None) -> tuple[float, np.ndarray, np.ndarray]:
-        if not len(terms):
-            return self.plain, np.zeros(0, int), np.zeros(0)
-        found, cosines = self.index.nearest(terms, weights, self.neighbours + (leave_out is not None))
-        if leave_out is not None:
-            cosines, found = cosines[found != leave_out], found[found != leave_out]
-        if not len(found):
-            return self.plain, found, cosines
-        power = cosines ** 2 * self.votes[found]
-        return float((power * self.labels[found]).sum() / power.sum()), found, cosines
+    def _votes(self, vectors: list, leave_out: bool = False) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Each vector's share of toxic votes, its nearest examples and their cosines.
+
+        With ``leave_out``, the vectors are the examples, and none votes for itself.
+        """
+        for start in range(0, len(vectors), SEARCHED):
+            part = vectors[start:start + SEARCHED]
+            for place, (found, cosines) in enumerate(self.index.nearest(part, self.neighbours + leave_out), start):
+                if leave_out:
+                    others = found != place
+                    found, cosines = found[others][:self.neighbours], cosines[others][:self.neighbours]
+                power = cosines ** 2 * self.votes[found]
+                vote = float((power * self.labels[found]).sum() / power.sum()) if len(found) else self.plain
+                yield vote, found, cosines
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        vote, found, cosines = self._vote(terms, _vector(terms, counts, self.idf))
-        return float(1 / (1 + np.exp(-self.slope * _logit(vote) - self.shift))), self.ids[found], cosines
+    def score(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Each text's probability of being toxic, with the ids of its nearest examples and their cosines."""
+        vectors = [(terms, _vector(terms, counts, self.idf)) for terms, counts in counted]
+        for vote, found, cosines in self._votes(vectors):
+            yield float(1 / (1 + np.exp(-self.slope * _logit(vote) - self.shift))), self.ids[found], cosines
 
 
 def _logit(share):
@@ -247,7 +268,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, examples_per_clas
         found = sent.value
         for batch in batches:
             for part in text_slices(batch):
-                rows = [found.score(*terms) for terms in _term_counts(part.column("text"), found.kept)]
+                rows = list(found.score(list(_term_counts(part.column("text"), found.kept))))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([r[0] for r in rows], pa.float64()),
                      pa.array([r[1] for r in rows], pa.list_(pa.int64())),
