@@ -19,6 +19,8 @@ from playmart.session import scratch_path
 ANCHOR = 24
 #: Contexts handled together in one task.
 BUCKET = 40_000
+#: Contexts laid out, or compared with their neighbours, at a time.
+ALIGNED = 4096
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -92,9 +94,12 @@ def repeated_starts(contexts: np.ndarray, wanted: np.ndarray, length: int) -> np
     rows, columns = wanted.shape
     tails = np.ascontiguousarray(contexts[:, columns - 1:columns - 1 + length])
     order = np.argsort(tails.view(f"S{length}").ravel(), kind="stable")
-    differs = tails[order[1:]] != tails[order[:-1]]
     common = np.zeros(rows, np.uint8)
-    common[1:] = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
+    for some in range(1, rows, ALIGNED):
+        part = slice(some, some + ALIGNED)
+        differs = tails[order[part]] != tails[order[some - 1:rows - 1][:ALIGNED]]
+        common[part] = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
+    del tails
     repeated = np.zeros_like(wanted)
     for column in range(columns - 1, -1, -1):
         if column < columns - 1:
@@ -169,10 +174,15 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         context = table.column("context").combine_chunks().cast(pa.large_binary()).take(pa.array(order))
         ends = np.frombuffer(context.buffers()[1], np.int64, len(context) + 1)
         size = np.diff(ends)
+        letters = np.frombuffer(context.buffers()[2] or b"", np.uint8)
         aligned = np.zeros((len(order), columns - 1 + length), np.uint8)
-        row = np.repeat(np.arange(len(order)), size)
-        column = np.arange(ends[-1]) - np.repeat(ends[:-1] - (columns - 1 - before), size)
-        aligned[row, column] = np.frombuffer(context.buffers()[2], np.uint8, ends[-1])
+        for some in range(0, len(order), ALIGNED):
+            part = slice(some, some + ALIGNED)
+            first, last = ends[some], ends[min(some + ALIGNED, len(order))]
+            row = np.repeat(np.arange(len(size[part])), size[part])
+            column = np.arange(first, last) - np.repeat(ends[:-1][part] - (columns - 1 - before[part]), size[part])
+            aligned[part][row, column] = letters[first:last]
+        del context, letters
         place = np.arange(columns)[None, :]
         first = (columns - 1 - before)[:, None]
         wanted = (place >= first) & (place <= first + (size - length)[:, None])
