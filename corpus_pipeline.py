@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.contamination import find_contamination
 from playmart.llm.packing import pack_documents
-from playmart.llm.repeated_text import remove_repeats
+from playmart.llm.repeated_text import remove_repeats, with_copies
 from playmart.llm.shingle_join import similar_groups
 from playmart.llm.toxicity import THRESHOLD, toxicity_scores
 from playmart.session import scratch_path
@@ -34,9 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; documents stay, with the rest."""
-    changed = remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
+    numbered = with_copies(docs)
+    changed = remove_repeats(numbered).where("n_removed > 0").select("doc_id", "doc_copy", "kept")
     text = F.coalesce("kept", "text")
-    return (docs.join(changed, "doc_id", "left")
+    return (numbered.join(changed, ["doc_id", "doc_copy"], "left")
             .withColumns({"n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("bigint")),
                           "text": text})
             .select(docs.columns))

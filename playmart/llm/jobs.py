@@ -82,4 +82,4 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes or more that stand earlier in the corpus."""
-    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("doc_copy", "kept")

@@ -50,6 +50,28 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return text[first], fits[first], fits[last], at[first], hashes[at[first]].view(np.int64)
 
 
+def with_copies(documents: DataFrame) -> DataFrame:
+    """Add ``doc_copy``, which tells rows of the same ``doc_id`` apart.
+
+    Rows whose id stands alone get 0. The others are sorted by id and text,
+    numbered in that order and stored, so that a row keeps its number however
+    often it is read; an id that very many rows hold is spread over tasks.
+    """
+    spark = documents.sparkSession
+    ids = documents.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.count("*").alias("n"))
+    path = scratch_path(spark, "repeated-ids")
+    ids.where("n > 1 and doc_id is not null").select("doc_id").write.parquet(path)
+    shared = spark.read.parquet(path)
+    if shared.isEmpty():
+        return documents.withColumn("doc_copy", F.lit(0).cast("bigint"))
+    rows = scratch_path(spark, "copies")
+    (documents.join(shared, "doc_id", "left_semi").withColumn("doc_copy", F.monotonically_increasing_id())
+     .sort("doc_id", F.xxhash64("text"), "doc_copy")
+     .withColumn("doc_copy", F.monotonically_increasing_id()).write.parquet(rows))
+    alone = documents.join(shared, "doc_id", "left_anti").withColumn("doc_copy", F.lit(0).cast("bigint"))
+    return alone.unionByName(spark.read.parquet(rows))
+
+
 def _anchor_rows(documents: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,12 +80,13 @@ def _anchor_rows(documents: DataFrame, length: int) -> DataFrame:
                 text, first, last, at, hashes = _anchors(data, offsets, length)
                 begin = offsets[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), part.column("doc_id").take(pa.array(text)), pa.array(first - begin),
+                    [pa.array(hashes), part.column("doc_id").take(pa.array(text)),
+                     part.column("doc_copy").take(pa.array(text)), pa.array(first - begin),
                      pa.array((last - first).astype(np.int16)), pa.array((at - first).astype(np.int16))],
-                    ["anchor", "doc_id", "start", "more", "before"])
+                    ["anchor", "doc_id", "doc_copy", "start", "more", "before"])
 
     return documents.mapInArrow(
-        find, "anchor bigint, doc_id bigint, start bigint, more smallint, before smallint")
+        find, "anchor bigint, doc_id bigint, doc_copy bigint, start bigint, more smallint, before smallint")
 
 
 def _lowest_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -121,8 +144,9 @@ def repeated_starts(contexts: np.ndarray, wanted: np.ndarray, length: int) -> np
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """Bytes of ``documents`` covered by a ``length``-byte passage that also starts earlier.
 
-    Earlier means in a document of smaller id, or before in the same one.
-    Returns ``doc_id``, ``start`` and ``end``; spans may overlap or touch.
+    Rows are told apart by ``doc_id`` and ``doc_copy``. Earlier means in a row
+    where these are smaller, or before in the same one. Returns both with
+    ``start`` and ``end``; spans may overlap or touch.
 
     Passages meet through anchors that their own bytes choose. Anchors that
     occur once end there; the others' surroundings (under two passages long)
@@ -138,7 +162,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     anchors.join(repeated, "anchor").write.parquet(path)
     found = spark.read.parquet(path)
     buckets = found.count() // BUCKET + 1
-    by_document = found.groupBy("doc_id").agg(
+    by_document = found.groupBy("doc_id", "doc_copy").agg(
         F.collect_list(F.struct("anchor", "start", "more", "before")).alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,20 +181,22 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                 context = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(taken)])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.field("anchor"), part.column("doc_id").take(pa.array(texts)), rows.field("start"),
+                    [rows.field("anchor"), part.column("doc_id").take(pa.array(texts)),
+                     part.column("doc_copy").take(pa.array(texts)), rows.field("start"),
                      rows.field("before"), context.cast(pa.binary())],
-                    ["anchor", "doc_id", "start", "before", "context"])
+                    ["anchor", "doc_id", "doc_copy", "start", "before", "context"])
 
     # All documents are joined, as in remove_repeats, so that their texts are shuffled once for both.
-    contexts = (documents.join(by_document, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
-        cut, "anchor bigint, doc_id bigint, start bigint, before smallint, context binary")
+    contexts = (documents.join(by_document, ["doc_id", "doc_copy"], "left")
+        .select("doc_id", "doc_copy", "text", "anchors").mapInArrow(
+        cut, "anchor bigint, doc_id bigint, doc_copy bigint, start bigint, before smallint, context binary")
         .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))))
 
     def compare(table: pa.Table) -> pa.Table:
         before = table.column("before").to_numpy().astype(np.int64)
-        doc_id, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
-        order = np.lexsort((start + before, doc_id))
-        before, doc_id, start = before[order], doc_id[order], start[order]
+        doc_id, copy, start = (table.column(name).to_numpy() for name in ("doc_id", "doc_copy", "start"))
+        order = np.lexsort((start + before, copy, doc_id))
+        before, doc_id, copy, start = before[order], doc_id[order], copy[order], start[order]
         context = table.column("context").combine_chunks().cast(pa.large_binary()).take(pa.array(order))
         ends = np.frombuffer(context.buffers()[1], np.int64, len(context) + 1)
         size = np.diff(ends)
@@ -191,22 +217,27 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         row, begin = np.nonzero(change == 1)
         _, end = np.nonzero(change == -1)
         base = start[row] - (columns - 1 - before[row])
-        return pa.table([doc_id[row], base + begin, base + end - 1 + length], ["doc_id", "start", "end"])
+        return pa.table([doc_id[row], copy[row], base + begin, base + end - 1 + length],
+                        ["doc_id", "doc_copy", "start", "end"])
 
-    return contexts.groupBy("bucket").applyInArrow(compare, "doc_id bigint, start bigint, end bigint")
+    return contexts.groupBy("bucket").applyInArrow(compare, "doc_id bigint, doc_copy bigint, start bigint, end bigint")
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """Remove repeated passages of ``length`` bytes or more, keeping the first of each.
 
-    Returns ``doc_id``, ``n_bytes`` of the UTF-8 text, ``n_removed``,
+    Returns ``doc_id``, ``doc_copy``, ``n_bytes`` of the UTF-8 text, ``n_removed``,
     ``n_spans`` (maximal removed runs), ``kept_sha256`` of the remaining bytes
     and ``kept``, their text without letters that lost a byte. Whether a passage repeats is judged on the input, not on
-    what is left. Null and short texts keep all they have. Ids must be unique;
-    rows without an id are left as they are.
+    what is left. Null and short texts keep all they have. Rows that share an
+    id are documents of their own, told apart by ``doc_copy``: that of
+    ``with_copies``, unless the input has it already. Rows without an id are
+    left as they are.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    spans = (repeated_spans(documents, length).groupBy("doc_id")
+    if "doc_copy" not in documents.columns:
+        documents = with_copies(documents.select("doc_id", "text"))
+    documents = documents.select(F.col("doc_id").cast("bigint"), "doc_copy", F.col("text").cast("string"))
+    spans = (repeated_spans(documents, length).groupBy("doc_id", "doc_copy")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +258,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
                                  kept.decode(errors="ignore")))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                    [part.column("doc_id"), part.column("doc_copy"), *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))],
+                    ["doc_id", "doc_copy", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        keep, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")
+    return documents.join(spans, ["doc_id", "doc_copy"], "left").select("doc_id", "doc_copy", "text", "spans").mapInArrow(
+        keep, "doc_id bigint, doc_copy bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept string")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from playmart.llm import (contamination, jobs, licences, neighbours, packing, repeated_text, shingle_join,
                           token_lengths, toxicity, url_filter, web_archive)
 from playmart.llm.tokens import DEFAULT_TOKENIZER, encoder
@@ -176,6 +177,16 @@ def test_url_rules_take_the_longest_fit(spark):
     assert url_filter.judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
 
 
+def test_rows_that_share_an_id_keep_one_copy_of_their_text(spark):
+    once, other = prose(60), prose(70)
+    rows = spark.createDataFrame([(1, once), (1, once), (1, other), (2, once), (3, "short")],
+                                 "doc_id bigint, text string").withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = [(r.doc_id, r.kept) for r in repeated_text.remove_repeats(rows).collect()]
+    assert sorted(kept) == sorted([(1, once), (1, ""), (1, other), (2, ""), (3, "short")])
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_text(spark, rows, "").collect()]
+    assert sorted(left) == sorted(kept)
+
+
 def test_licences_are_found_by_line(spark, documents, nothing):
     text = prose(20) + "\nlicensed under the APACHE license version 2.0\n" + prose(9) + "\nReleased under the MIT License."
     found = licences.find_licences(documents.select("doc_id", "text").unionAll(
