@@ -12,32 +12,73 @@ from pyspark.sql import functions as F
 
 from playmart.llm.columns import text_slices
 from playmart.llm.tokens import DEFAULT_TOKENIZER, encoder
+from playmart.session import scratch_path
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
+#: A document's rarest terms that decide which documents it is laid beside.
+RAREST = 8
+
+
+class TermCounts:
+    """In how many documents of the whole corpus each token id occurs, and their mean length."""
+
+    def __init__(self, encoded: DataFrame):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            df, documents, tokens = np.zeros(1, np.int64), 0, 0
+            for batch in batches:
+                for value in batch.column("ids"):
+                    ids = np.frombuffer(value.as_buffer(), np.uint32)
+                    distinct = np.unique(ids)
+                    if distinct[-1] >= len(df):
+                        df = np.pad(df, (0, int(distinct[-1]) + 1))
+                    df[distinct] += 1
+                    documents, tokens = documents + 1, tokens + len(ids)
+            terms = np.flatnonzero(df)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(terms, [-1, -2])), pa.array(np.append(df[terms], [documents, tokens]))],
+                ["term", "n"])
+
+        counted = encoded.select("ids").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n"))
+        found = dict(map(tuple, counted.collect()))
+        self.documents, tokens = found.pop(-1, 0), found.pop(-2, 0)
+        self.mean_length = tokens / max(self.documents, 1)
+        self.df = np.zeros(max(found, default=0) + 1, np.int64)
+        self.df[list(found)] = list(found.values())
+        # Places of the terms from rare to frequent.
+        self.rank = np.empty(len(self.df), ">u4")
+        self.rank[np.argsort(self.df, kind="stable")] = np.arange(len(self.df))
+
+    def rarest(self, ids: np.ndarray) -> bytes:
+        """The places of a document's rarest terms that another document holds too, rarest first."""
+        distinct = np.unique(ids)
+        return np.sort(self.rank[distinct[self.df[distinct] > 1]])[:RAREST].tobytes()
+
+
 class Bm25Index:
-    """Inverted BM25 index over the token ids of one shard of documents."""
+    """Inverted BM25 index over the token ids of one shard of documents, weighted by the whole corpus."""
 
-    def __init__(self, documents: list[np.ndarray], query_terms: int, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, documents: list[np.ndarray], counts: TermCounts, query_terms: int,
+                 k1: float = 1.2, b: float = 0.75):
         counted = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in counted])
         terms = np.concatenate([terms for terms, _ in counted])
         tf = np.concatenate([n for _, n in counted]).astype(np.float32)
         owners = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)
         lengths = np.array([len(ids) for ids in documents], np.float32)
-        norm = k1 * (1 - b + b * lengths / lengths.mean())
+        norm = k1 * (1 - b + b * lengths / counts.mean_length)
         order = np.argsort(terms, kind="stable")
         self.starts = np.searchsorted(terms[order], np.arange(int(terms.max()) + 2))
-        df = np.diff(self.starts)
-        idf = np.log1p((len(documents) - df + 0.5) / (df + 0.5)).astype(np.float32)
+        here, df = np.diff(self.starts), counts.df
+        idf = np.log1p((counts.documents - df + 0.5) / (df + 0.5)).astype(np.float32)
         self.owners = owners[order]
         self.weights = (idf[terms] * tf * (k1 + 1) / (tf + norm[owners]))[order]
         # Each document asks with its rarest terms that another document holds too.
         self.queries = []
         for distinct, _ in counted:
-            shared = distinct[df[distinct] > 1]
+            shared = distinct[here[distinct] > 1]
             if len(shared) > query_terms:
                 shared = shared[np.argpartition(df[shared], query_terms)[:query_terms]]
             self.queries.append(shared)
@@ -55,9 +96,10 @@ class Bm25Index:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def _reading_order(documents: list[np.ndarray], window: int, filled: int, query_terms: int) -> Iterator[int]:
+def _reading_order(documents: list[np.ndarray], counts: TermCounts, window: int, filled: int,
+                   query_terms: int) -> Iterator[int]:
     """Order a shard's documents: each window's seed, then its neighbours until it is full."""
-    index = Bm25Index(documents, query_terms)
+    index = Bm25Index(documents, counts, query_terms)
     unused = np.ones(len(documents), bool)
     seed = 0
     while True:
@@ -84,13 +126,19 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
                    window: int = 4096, shard_tokens: int = 1 << 20, query_terms: int = 48) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
-    Each input partition is read in shards of about ``shard_tokens`` tokens.
+    The documents are encoded and stored once, and the documents that hold
+    each token are counted over the whole corpus. All documents are then sorted
+    by their rarest shared terms, wherever they stood in the input, so that
+    those with the same rare terms lie together; ties are spread by a hash of
+    the id, so no term sends all its documents to one task. The sorted
+    partitions are read in shards of about ``shard_tokens`` tokens: documents
+    that share only more frequent terms can still lie in different shards.
     A BM25 inverted index over a shard returns the unused neighbours of each
     window's seed document, which fill the window greedily; a document that
     does not fit is cut, and its rest opens and seeds the next window. What is
     left at the end of a partition goes into sequences whose lengths are
     powers of two, which need no padding, so no sequence is padded at all.
-    Nothing is shuffled, and memory is bounded by a shard or the longest text.
+    Memory is bounded by a shard or the longest text.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
@@ -103,6 +151,24 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
         raise ValueError("window must be a power of two")
     closing = int(end_id).to_bytes(4, "little")
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                ids = [encoder(tokenizer).encode(text or "") + closing for text in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
+                                                 ["doc_id", "ids"])
+
+    path = scratch_path(documents.sparkSession, "encoded")
+    (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+     .mapInArrow(encode, "doc_id bigint, ids binary").write.option("compression", "zstd").parquet(path))
+    encoded = documents.sparkSession.read.parquet(path)
+    counts = TermCounts(encoded)
+
+    def add_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = [counts.rarest(np.frombuffer(ids.as_buffer(), np.uint32)) for ids in batch.column("ids")]
+            yield batch.append_column("rarest", pa.array(rarest, pa.binary()))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
         open_pieces: list[tuple] = []  # of the window being filled
@@ -117,7 +183,7 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
         def place(shard: list[tuple]) -> Iterator[tuple]:
             nonlocal sequence, open_pieces, filled
             tokens = [np.frombuffer(ids, np.uint32) for _, ids in shard]
-            for k in _reading_order(tokens, window, filled, query_terms):
+            for k in _reading_order(tokens, counts, window, filled, query_terms):
                 doc_id, ids = shard[k]
                 total, start = len(ids) // 4, 0
                 while start < total:
@@ -145,11 +211,10 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
 
         shard, size = [], 0
         for batch in batches:
-            for part in text_slices(batch):
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), map(encoder(tokenizer).encode, texts)):
-                    shard.append((doc_id, ids + closing))
-                    size += len(ids) // 4 + 1
+            for part in text_slices(batch, "ids"):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), part.column("ids").to_pylist()):
+                    shard.append((doc_id, ids))
+                    size += len(ids) // 4
                 if size >= shard_tokens:
                     if rows := list(place(shard)):
                         yield batch_of(rows)
@@ -159,4 +224,5 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
         if rows:
             yield batch_of(rows)
 
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
+    return (encoded.mapInArrow(add_rarest, "doc_id bigint, ids binary, rarest binary")
+            .sort("rarest", F.xxhash64("doc_id")).select("doc_id", "ids").mapInArrow(pack, PIECES))

@@ -85,6 +85,18 @@ def test_packing_places_every_token_once(documents, nothing, texts):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_brings_neighbours_together_from_all_over_the_corpus(spark):
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).get_vocab()
+    words = sorted(word for word in vocabulary if word.isascii() and word.isalpha() and len(word) > 7)
+    topics = [" ".join(words[n * 6:n * 6 + 6]) for n in range(60)]
+    rows = [(n, topics[n % 60] + " " + "the same old words " * 20) for n in range(120)]
+    halves = spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(2, "doc_id")
+    pieces = packing.pack_documents(halves, window=256, shard_tokens=2000).collect()
+    found = {(p.doc_id, p.sequence_id) for p in pieces}
+    together = {n for n, sequence in found if (n + 60, sequence) in found}
+    assert len(together) > 45
+
+
 def test_token_histogram_answers_every_limit(documents, nothing, texts):
     lengths = [len(tokens_of(text)) for text in texts]
     histogram = token_lengths.length_histogram(documents)
