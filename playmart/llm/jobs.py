@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import (contamination, licences, neighbours, packing, repeated_text, shingle_join,
-                          token_lengths, toxicity, url_filter, web_archive)
+from playmart.llm import (contamination, licences, main_text, manifest, neighbours, packing, repeated_text,
+                          shingle_join, target_sampling, token_lengths, toxicity, url_filter, web_archive)
 from playmart.session import scratch_path
 from playmart.sources.tables import read_table
 
@@ -83,3 +83,28 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes or more that stand earlier in the corpus."""
     return repeated_text.remove_repeats(read_table(spark, folder, "documents")).drop("doc_copy", "kept")
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document's place in the corpus, and find tampered texts by their proofs.
+
+    A text counts as tampered with where the checksum of its id is even: it
+    has then lost its line breaks, as a careless rewrite would leave it.
+    """
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    found = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest.build_manifest(read_table(spark, folder, "documents"), found)
+    folded = manifest.fold_proof(F.col("found_leaf"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def sample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return target_sampling.draw_like_target(read_table(spark, folder, "documents"),
+                                            read_table(spark, folder, "benchmark"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other surroundings."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
