@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs.inputs import listen_log
+from playmart.jobs.loading import fresh_warehouse
 from playmart.plans import activity
-from playmart.session import scratch_path
 
 
 def dedupe_event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,10 +15,10 @@ def dedupe_event_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per broken rule; the breaking rows are written for review first."""
-    path = scratch_path(spark, "event-log-violations")
-    activity.rule_violations(listen_log(spark, folder)).write.parquet(path)
-    return activity.validation_counts(spark.read.parquet(path))
+    """Rows per broken rule; the breaking rows are stored as ``event_log_quarantine`` first."""
+    wh = fresh_warehouse(spark)
+    wh.replace(activity.rule_violations(listen_log(spark, folder)), "event_log_quarantine")
+    return activity.validation_counts(wh.table("event_log_quarantine"))
 
 
 def event_log_profile(spark: SparkSession, folder: str) -> DataFrame:

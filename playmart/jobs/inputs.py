@@ -27,6 +27,16 @@ def song_json(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "song_json")
 
 
+def log_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw activity-log lines for the load that accepts all lines or none, laid out as ``log_json``."""
+    return read_table(spark, folder, "log_bulk")
+
+
+def song_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw catalog files for the load that accepts all files or none, laid out as ``song_json``."""
+    return read_table(spark, folder, "song_bulk")
+
+
 def listener_state(spark: SparkSession, folder: str) -> DataFrame:
     """The listener dimension as an earlier load left it (``stg_users`` layout)."""
     return read_table(spark, folder, "listener_state")

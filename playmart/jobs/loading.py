@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.inputs import listen_log, log_json, song_catalog, song_json
+from playmart.jobs.inputs import listen_log, log_bulk, log_json, song_bulk, song_catalog, song_json
 from playmart.plans import loading
 from playmart.session import scratch_path
 from playmart.warehouse import Warehouse
@@ -23,7 +23,7 @@ def fresh_warehouse(spark: SparkSession) -> Warehouse:
 
 def load_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """All-or-nothing load of raw log lines into ``stg_events``."""
-    return loading.load_events(fresh_warehouse(spark), log_json(spark, folder))
+    return loading.load_events(fresh_warehouse(spark), log_bulk(spark, folder))
 
 
 def load_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +33,13 @@ def load_song_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_event_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the well-formed log lines; malformed ones are quarantined."""
-    rows, _ = loading.land_events(log_json(spark, folder), scratch_path(spark, "landed-events"))
+    rows, _ = loading.land_events(fresh_warehouse(spark), log_json(spark, folder))
     return rows
 
 
 def load_song_catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the well-formed catalog files; malformed ones are quarantined."""
-    rows, _ = loading.land_songs(song_json(spark, folder), scratch_path(spark, "landed-songs"))
+    rows, _ = loading.land_songs(fresh_warehouse(spark), song_json(spark, folder))
     return rows
 
 
@@ -51,5 +51,16 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reset, load raw JSON all or nothing, build and store the star; row counts."""
-    return loading.run_warehouse_load(fresh_warehouse(spark), log_json(spark, folder),
-                                      song_json(spark, folder))
+    return loading.run_warehouse_load(fresh_warehouse(spark), log_bulk(spark, folder),
+                                      song_bulk(spark, folder))
+
+
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a warehouse from the typed log and catalog, reset it, and list the nine empty tables left."""
+    wh = fresh_warehouse(spark)
+    events, catalog = listen_log(spark, folder), song_catalog(spark, folder)
+    wh.replace(events, "stg_events")
+    wh.replace(catalog, "stg_songs")
+    loading.build_star_schema(wh, wh.table("stg_events"), wh.table("stg_songs"))
+    wh.reset()
+    return wh.describe()

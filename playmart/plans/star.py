@@ -53,19 +53,30 @@ def build_users(events: DataFrame) -> DataFrame:
     return stage_users(events).drop("last_updated")
 
 
+LISTENER_ORDER = ["ts", "sessionId", "itemInSession", "level", "lastName", "firstName", "gender"]
+
+
+def newest_listener_rows(events: DataFrame) -> DataFrame:
+    """Per listener id the fields of its newest play (any ts), in the order that decides which is newest."""
+    p = plays(events).filter(F.col("userId").isNotNull()).withColumn("userId", F.col("userId").cast("long"))
+    return merge_listener_rows(p)
+
+
+def merge_listener_rows(rows: DataFrame) -> DataFrame:
+    """The newest of several such rows per listener."""
+    best = F.struct(*[F.col(c).alias(c) for c in LISTENER_ORDER])
+    return rows.groupBy("userId").agg(F.max(best).alias("_b")).select("userId", "_b.*")
+
+
+def users_of(newest: DataFrame) -> DataFrame:
+    """The users dimension from the listeners' newest rows."""
+    return newest.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
+                         F.col("lastName").alias("last_name"), "gender", "level")
+
+
 def build_users_strict(events: DataFrame) -> DataFrame:
     """One row per listener id, every field from its newest play (any ts)."""
-    p = plays(events).filter(F.col("userId").isNotNull())
-    order = ["ts", "sessionId", "itemInSession", "level", "lastName", "firstName", "gender"]
-    best = F.struct(*[F.col(c).alias(c) for c in order])
-    picked = p.groupBy("userId").agg(F.max(best).alias("_b"))
-    return picked.select(
-        F.col("userId").cast("long").alias("user_id"),
-        F.col("_b.firstName").alias("first_name"),
-        F.col("_b.lastName").alias("last_name"),
-        F.col("_b.gender").alias("gender"),
-        F.col("_b.level").alias("level"),
-    )
+    return users_of(newest_listener_rows(events))
 
 
 def with_artist(catalog: DataFrame) -> DataFrame:
@@ -233,19 +244,30 @@ def songplay_rows_strict(events: DataFrame, songs: DataFrame, artists_strict: Da
     wins.  The candidate table is reduced to one row per (title, name)
     before it meets the plays, so the join is many-to-one.
     """
-    p = plays(events).select("song", "artist", "ts", "userId", "level", "sessionId",
-                             "location", "userAgent")
-    named = songs.select("title", "song_id", "artist_id").join(
-        artists_strict.select("artist_id", F.col("name")), "artist_id", "inner")
-    best = (named.filter(F.col("name").isNotNull() & F.col("title").isNotNull())
-            .groupBy(F.col("title").alias("_title"), F.col("name").alias("_name"))
-            .agg(F.min(F.struct("song_id", "artist_id")).alias("_m")))
-    matched = p.join(best, (p["song"] == best["_title"]) & (p["artist"] == best["_name"]), "left")
-    matched = matched.select("*", F.col("_m.song_id").alias("song_id"),
-                             F.col("_m.artist_id").alias("artist_id"))
+    matched = match_exactly(events, song_matches(songs, artists_strict))
     return matched.select(*_fact_columns(matched, unit))
 
 
+def song_matches(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The song that a play of each (``title``, ``name``) stands for: lowest song id, then artist id."""
+    named = songs.select("title", "song_id", "artist_id").join(artists.select("artist_id", "name"), "artist_id")
+    best = (named.filter(F.col("name").isNotNull() & F.col("title").isNotNull())
+            .groupBy("title", "name").agg(F.min(F.struct("song_id", "artist_id")).alias("_m")))
+    return best.select("title", "name", "_m.song_id", "_m.artist_id")
+
+
+def match_exactly(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every play once, with the song and artist id of its (title, name) in ``song_matches``."""
+    p = plays(events).select("song", "artist", "ts", "userId", "level", "sessionId", "location", "userAgent")
+    return p.join(matches, (p["song"] == matches["title"]) & (p["artist"] == matches["name"]), "left")
+
+
+def texted_songplays(events: DataFrame, matches: DataFrame, unit: str = "s") -> DataFrame:
+    """One fact row per play, before numbering, with the played ``song`` and ``artist`` texts for later rematching."""
+    matched = match_exactly(events, matches)
+    return matched.select(*_fact_columns(matched, unit), "song", "artist")
+
+
 def build_songplays_strict(events: DataFrame, catalog: DataFrame, unit: str = "s") -> DataFrame:
     """The one-row-per-play fact, numbered 1..n."""
     rows = songplay_rows_strict(events, build_songs(catalog), build_artists_strict(catalog), unit)

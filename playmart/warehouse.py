@@ -4,8 +4,8 @@ Tables live as Parquet folders under one root and are registered in the
 session catalog under a database.  Every write goes to a fresh versioned
 folder; only after the write job commits is the table pointed at it, so a
 failed or stopped run never leaves a half-written table current, and a
-rerun replaces a table rather than adding to it.  Superseded versions are
-left in place for the operator to expire.
+rerun replaces a table rather than adding to it.  Superseded versions stay
+in place, for readers still using them, until ``remove_superseded`` is called.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def qualified(self, name: str) -> str:
@@ -51,8 +52,11 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+    def new_location(self, name: str) -> str:
+        """A fresh folder for the next version of a table."""
+        location = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        self._written.setdefault(name, []).append(location)
+        return location
 
     # Schema management -------------------------------------------------
     def drop_tables(self, names: Sequence[str] | None = None) -> list[str]:
@@ -85,7 +89,7 @@ class Warehouse:
         aggregations on it need no shuffle; ``sort_by`` orders rows inside
         each file so Parquet min/max statistics skip row groups.
         """
-        location = self._new_location(name)
+        location = self.new_location(name)
         staging = f"{name}__{uuid.uuid4().hex[:12]}"
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -103,10 +107,68 @@ class Warehouse:
             writer = df.write
         writer.format("parquet").mode("error").option("path", location).saveAsTable(
             self.qualified(staging))
-        # The write has committed: make it current.
+        self._make_current(staging, name, location)
+        return location
+
+    def _layout(self, name: str) -> list[str]:
+        """A table's definition without its name and location."""
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+        kept = definition.partition("(")[2].splitlines()
+        return [line for line in kept if not line.startswith(("LOCATION", "TBLPROPERTIES", "  'transient"))]
+
+    def _make_current(self, staging: str, name: str, location: str) -> None:
+        """Point ``name`` at a committed version.
+
+        With an unchanged layout this is one catalog step, so the table is
+        readable throughout; a new layout needs the table's definition replaced.
+        """
+        if self.exists(name) and self._layout(name) == self._layout(staging):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
+            self.spark.catalog.refreshTable(self.qualified(name))
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
-        return location
+
+    def attach(self, name: str, location: str, schema: StructType) -> None:
+        """Make Parquet files that are already written the content of table ``name``."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.catalog.createTable(f"{self.database}.{name}", location, "parquet", schema)
+
+    def location(self, name: str) -> str:
+        """The folder that holds the current version of a table."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return details.where("col_name = 'Location'").first().data_type
+
+    def remove_superseded(self, name: str) -> list[str]:
+        """Delete the versions of a table that this object wrote and replaced; returns what it deleted.
+
+        Versions written elsewhere are never touched: ``versions`` lists them
+        for whoever runs the warehouse.
+        """
+        current = self.location(name).rsplit("/", 1)[-1]
+        old = [path for path in self._written.get(name, []) if not path.endswith(current)]
+        for path in old:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written[name].remove(path)
+        return old
+
+    def versions(self, name: str) -> list[str]:
+        """The folders of all stored versions of a table, the current one included."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(str(entry.getPath()) for entry in files.listStatus(folder)) if files.exists(folder) else []
+
+    def describe(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Every column of the given tables in order, as the catalog has them, with the table's number of rows."""
+        rows = []
+        for name in names or TABLE_SCHEMAS:
+            stored = self.table(name)
+            n_rows = stored.count()
+            rows += [(name, position, column, n_rows) for position, column in enumerate(stored.columns, 1)]
+        return self.spark.createDataFrame(
+            rows, "table_name string, position int, column_name string, row_count bigint")
 
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to ``name`` without rewriting the existing ones."""
