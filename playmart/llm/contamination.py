@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.columns import text_bytes, text_slices
-from playmart.llm.hashing import SIGNS, shingle_hashes
+from playmart.llm.hashing import SIGNS, shingle_hashes, word_hashes
 
 FOUND = "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint, containment double"
 
 
-def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    hashes, bounds = shingle_hashes(*text_bytes(texts), words, SIGNS)
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+def _shingle_sets(texts: pa.Array, words: int) -> tuple[list[np.ndarray], list[int]]:
+    """Each text's shingles, and how many words they have: fewer than ``words`` in a shorter text."""
+    data, offsets = text_bytes(texts)
+    hashes, bounds = shingle_hashes(data, offsets, words, SIGNS)
+    lengths = np.minimum(np.diff(word_hashes(data, offsets, SIGNS)[1]), words)
+    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], lengths.tolist()
 
 
 class ContainmentIndex:
@@ -61,23 +64,28 @@ class ContainmentIndex:
                 yield item_id, shared, len(wanted), shared / len(wanted)
 
 
-def _item_blocks(items: DataFrame, words: int, block_bytes: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+#: Items by the number of words in their shingles.
+Block = dict[int, list[tuple[int, np.ndarray]]]
+
+
+def _item_blocks(items: DataFrame, words: int, block_bytes: int) -> Iterator[Block]:
     """The items' shingle sets in blocks of bounded size, one block in memory at a time."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                sets = [s.tobytes() for s in _shingle_sets(part.column("text"), words)]
-                yield pa.RecordBatch.from_arrays([part.column("item_id"), pa.array(sets, pa.binary())],
-                                                 ["item_id", "shingles"])
+                sets, lengths = _shingle_sets(part.column("text"), words)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("item_id"), pa.array(lengths, pa.int32()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], ["item_id", "words", "shingles"])
 
-    block, size = [], 0
-    for row in items.mapInArrow(shingle, "item_id bigint, shingles binary").toLocalIterator():
+    block, size = {}, 0
+    for row in items.mapInArrow(shingle, "item_id bigint, words int, shingles binary").toLocalIterator():
         if row.shingles:
-            block.append((row.item_id, np.frombuffer(row.shingles, np.uint64)))
+            block.setdefault(row.words, []).append((row.item_id, np.frombuffer(row.shingles, np.uint64)))
             size += len(row.shingles)
         if size >= block_bytes:
             yield block
-            block, size = [], 0
+            block, size = {}, 0
     if block:
         yield block
 
@@ -94,32 +102,36 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, words: int =
 
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``shared_shingles``, ``item_shingles`` and ``containment``. Null and
-    wordless texts and items match nothing; items shorter than a shingle match
-    only texts of the same words; repeated rows are reported each.
+    wordless texts and items match nothing; an item of fewer than ``words``
+    words is one shingle, found wherever its words stand in that order;
+    repeated rows are reported each.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     found = documents.sparkSession.createDataFrame([], FOUND)
     for block in _item_blocks(items, words, block_bytes):
-        found = found.unionAll(_scan(documents, ContainmentIndex(block, containment), words))
+        indexes = {length: ContainmentIndex(own, containment) for length, own in block.items()}
+        found = found.unionAll(_scan(documents, indexes))
     return found
 
 
-def _scan(documents: DataFrame, index: ContainmentIndex, words: int) -> DataFrame:
-    sent = documents.sparkSession.sparkContext.broadcast(index)
+def _scan(documents: DataFrame, indexes: dict[int, ContainmentIndex]) -> DataFrame:
+    """Look up each document's shingles of every length that the items have, usually just one."""
+    sent = documents.sparkSession.sparkContext.broadcast(indexes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = sent.value
         for batch in batches:
             rows = []
             for part in text_slices(batch):
-                hashes, bounds = shingle_hashes(*text_bytes(part.column("text")), words, SIGNS)
-                hits = index.hits(hashes)
-                texts = np.searchsorted(bounds, hits, side="right") - 1
-                for text in np.unique(texts):
-                    doc_id = part.column("doc_id")[int(text)].as_py()
-                    shingles = hashes[bounds[text]:bounds[text + 1]]
-                    rows += [(doc_id, *item) for item in index.contained(hashes[hits[texts == text]], shingles)]
+                data, offsets = text_bytes(part.column("text"))
+                for words, index in sent.value.items():
+                    hashes, bounds = shingle_hashes(data, offsets, words, SIGNS)
+                    hits = index.hits(hashes)
+                    texts = np.searchsorted(bounds, hits, side="right") - 1
+                    for text in np.unique(texts):
+                        doc_id = part.column("doc_id")[int(text)].as_py()
+                        shingles = hashes[bounds[text]:bounds[text + 1]]
+                        rows += [(doc_id, *item) for item in index.contained(hashes[hits[texts == text]], shingles)]
             if rows:
                 kinds = [pa.int64()] * 4 + [pa.float64()]
                 yield pa.RecordBatch.from_arrays(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Vectors, or queries, that a task holds at once.
 BLOCK = 4096
+#: Queries that are compared with a block at once.
+QUERIES = 128
 #: How sure a partial distance must be before a candidate is dropped, in standard errors.
 CONFIDENCE = 2.5
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -67,31 +69,48 @@ def _probes_needed(vectors: np.ndarray, centres: np.ndarray, k: int, recall: flo
     return int(np.quantile(np.take_along_axis(places, lists[found], axis=1), recall)) + 1
 
 
-def _scan(query: np.ndarray, rotated: np.ndarray, k: int, columns: int = 16) -> np.ndarray:
-    """Rows that may be among the k nearest to a rotated unit query.
+def _scan(queries: np.ndarray, rotated: np.ndarray, k: int, columns: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a rotated unit query and a row that may be among its k nearest, as two arrays of places.
 
     Squared distances grow block of columns by block of columns. After d of D
     rotated columns a distance's share is close to d / D, so a row whose share
-    is too large for the best k so far is abandoned unread.
+    is too large for the best k so far is abandoned unread. The first columns
+    are compared for all pairs at once, the others only for the pairs left.
     """
     dims = rotated.shape[1]
-    alive = np.arange(len(rotated))
     if len(rotated) <= 4 * k:
-        return alive
-    part = ((rotated[:, :columns] - query[:columns]) ** 2).sum(axis=1)
+        return np.divmod(np.arange(len(queries) * len(rotated)), len(rotated))
+
+    def squares(rows: np.ndarray) -> np.ndarray:
+        return (rows * rows).sum(axis=-1)
+
+    first = slice(0, columns)
+    parts = (squares(queries[:, first])[:, None] + squares(rotated[:, first])
+             - 2 * (queries[:, first] @ rotated[:, first].T))
     # The rows that look nearest so far give a true k-th distance to beat.
-    likely = np.argpartition(part, 4 * k)[:4 * k]
-    limit = np.partition(((rotated[likely] - query) ** 2).sum(axis=1), k - 1)[k - 1]
-    for done in range(columns, dims + columns, columns):
-        share = min(done, dims) / dims
-        slack = (1 + CONFIDENCE / math.sqrt(done)) ** 2 if share < 1 else 1
-        kept = part <= limit * share * slack + 1e-12
-        alive, part = alive[kept], part[kept]
-        if share == 1:
-            return alive
+    likely = np.argpartition(parts, 4 * k, axis=1)[:, :4 * k]
+    limits = np.partition(squares(rotated[likely] - queries[:, None]), k - 1, axis=1)[:, k - 1]
+
+    def bound(done: int) -> np.ndarray:
+        slack = (1 + CONFIDENCE / math.sqrt(done)) ** 2 if done < dims else 1
+        return limits * (done / dims) * slack + 1e-12
+
+    asked, near = np.nonzero(parts <= bound(min(columns, dims))[:, None])
+    part = parts[asked, near]
+    for done in range(columns, dims, columns):
         following = slice(done, min(done + columns, dims))
-        part = part + ((rotated[alive, following] - query[following]) ** 2).sum(axis=1)
-    return alive
+        part = part + squares(rotated[near, following] - queries[asked, following])
+        kept = part <= bound(following.stop)[asked]
+        asked, near, part = asked[kept], near[kept], part[kept]
+    return asked, near
+
+
+def _once_per_id(vectors: DataFrame) -> DataFrame:
+    """One vector for each id and length, the greatest one. Only tables that repeat an id are shuffled whole."""
+    ids = vectors.groupBy("vec_id", F.size("vector").alias("dims")).count()
+    if ids.where("count > 1").isEmpty():
+        return vectors
+    return vectors.groupBy("vec_id", F.size("vector")).agg(F.max("vector").alias("vector")).select("vec_id", "vector")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97,
@@ -99,7 +118,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
     """The k vectors of greatest cosine for each query, among all others in the lists probed.
 
     Both tables have ``vec_id`` and ``vector`` as ``usable_vectors`` gives
-    them; vectors of another length than the first are left out. A bounded
+    them; vectors of different lengths are searched apart. A bounded
     sample of about ``sample`` vectors places the centres of about sqrt(n)
     lists, and tells how many of them a query must scan to meet ``recall``:
     few where vectors cluster, many where they don't. Every vector is indexed,
@@ -108,17 +127,28 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     cosine in double precision; ties go to the smaller ``vec_id``. A query
-    without any other vector has no rows; rows that repeat an id count once.
+    without any other vector of its length has no rows. Rows that repeat an id
+    count once, with the greatest of their vectors.
     """
     spark = vectors.sparkSession
+    vectors, queries = _once_per_id(vectors), _once_per_id(queries)
+    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    for row in queries.select(F.size("vector").alias("dims")).distinct().collect():
+        same_length = F.size("vector") == row.dims
+        found = found.unionAll(_nearest(vectors.where(same_length), queries.where(same_length), k, recall, sample))
+    return found
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, k: int, recall: float, sample: int) -> DataFrame:
+    """The search among vectors of one length."""
+    spark = vectors.sparkSession
     count = vectors.count()
     chosen = (vectors.select("vector").where(F.rand(11) < min(1.0, 1.2 * sample / max(count, 1)))
               .limit(sample).toArrow().column("vector").combine_chunks())
     if not len(chosen):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     dims = len(chosen[0])
-    same_length = F.size("vector") == dims
-    chosen = _unit(_matrix(chosen.filter(pa.compute.equal(pa.compute.list_value_length(chosen), dims))))
+    chosen = _unit(_matrix(chosen))
     centres = _centres(chosen, max(1, min(math.isqrt(count), len(chosen) // 16)))
     probes = _probes_needed(chosen, centres, k, recall)
     rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(dims, dims)))[0]
@@ -130,7 +160,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
                 yield batch.append_column("list", pa.array(lists, pa.int32()))
 
     row = "vec_id bigint, vector array<double>"
-    listed = vectors.where(same_length).mapInArrow(assign, f"{row}, list int")
+    listed = vectors.mapInArrow(assign, f"{row}, list int")
     sizes = np.zeros(len(centres), np.int64)
     for found in listed.groupBy("list").count().collect():  # one row per list
         sizes[found["list"]] = found["count"]
@@ -143,7 +173,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
                 lists = [order[i, :max(probes, enough[i])].tolist() for i in range(len(order))]
                 yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int32())))
 
-    asked = (queries.where(same_length).mapInArrow(probe, f"{row}, lists array<int>")
+    asked = (queries.mapInArrow(probe, f"{row}, lists array<int>")
              .select("vec_id", "vector", F.explode("lists").alias("list")))
     asked_sizes = {found["list"]: found["count"] for found in asked.groupBy("list").count().collect()}
     blocks = spark.createDataFrame(
@@ -164,13 +194,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
             ids = right.column("vec_id").to_numpy()
             units = _unit(_matrix(right.column("vector").combine_chunks()))
             rotated = units @ rotation
-            asking = _unit(_matrix(left.column("vector").combine_chunks()))
-            for query_id, query, turned in zip(left.column("vec_id").to_numpy(), asking, asking @ rotation):
-                near = _scan(turned, rotated, k + 1)
-                near = near[ids[near] != query_id]
-                scores = (units[near] * query).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:k]
-                rows.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
+            asking, asking_ids = _unit(_matrix(left.column("vector").combine_chunks())), left.column("vec_id").to_numpy()
+            for start in range(0, len(asking), QUERIES):
+                queries, query_ids = asking[start:start + QUERIES], asking_ids[start:start + QUERIES]
+                asked, near = _scan(queries @ rotation, rotated, k + 1)
+                other = ids[near] != query_ids[asked]
+                asked, near = asked[other], near[other]
+                scores = (units[near] * queries[asked]).sum(axis=1)
+                order = np.lexsort((ids[near], -scores, asked))
+                asked, near, scores = asked[order], near[order], scores[order]
+                best = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+                rows.append((query_ids[asked[best]], ids[near[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*rows)], ["query_id", "vec_id", "score"])
 
     key = ["list", "block", "query_block"]

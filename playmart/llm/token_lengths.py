@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.columns import text_slices
 from playmart.llm.tokens import DEFAULT_TOKENIZER, encoder
+from playmart.session import scratch_path
 
 #: Lengths are summed in blocks of this width, so no task sorts all of them.
 BLOCK = 1024
@@ -43,8 +44,10 @@ def length_histogram(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -
     ``at_limits`` answers the limits in between. Null texts count as length 0,
     repeated rows count each time, and an empty table gives no rows.
     """
-    counted = (token_lengths(documents, tokenizer).groupBy("length").agg(F.count("*").alias("documents"))
-               .withColumn("block", F.floor(F.col("length") / BLOCK)))
+    # Stored, as both sums below read it: the documents are encoded once.
+    path = scratch_path(documents.sparkSession, "token-lengths")
+    token_lengths(documents, tokenizer).groupBy("length").agg(F.count("*").alias("documents")).write.parquet(path)
+    counted = documents.sparkSession.read.parquet(path).withColumn("block", F.floor(F.col("length") / BLOCK))
     tokens = F.col("length") * F.col("documents")
     inside = Window.partitionBy("block").orderBy(F.desc("length"))
     before = inside.rowsBetween(Window.unboundedPreceding, -1)

@@ -39,16 +39,38 @@ def url_tokens() -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda token: ~token.endswith(":")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
-    """Token combinations that go with a verdict, from pages with ``tokens`` and ``verdict``.
+def frequent_tokens(baskets: DataFrame, min_support: float) -> dict[str, str]:
+    """Every token in at least ``min_support`` of the baskets, with one to stand for all that share its pages.
+
+    Tokens that always stand together would multiply the combinations to
+    mine without adding any. Brings at most (tokens a page / ``min_support``)
+    rows to the driver.
+    """
+    page = F.xxhash64("tokens")
+    counted = (baskets.select(page.alias("page"), F.explode("tokens").alias("token")).groupBy("token")
+               .agg(F.count("*").alias("n"), F.sum(F.col("page").cast("decimal(38,0)")).alias("pages")))
+    wanted = counted.where(F.col("n") >= baskets.count() * min_support)
+    same = wanted.groupBy("n", "pages").agg(F.min("token").alias("first"), F.collect_list("token").alias("tokens"))
+    return {token: row["first"] for row in same.collect() for token in row.tokens}
+
+
+def mine_rules(pages: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
+    """Token combinations that go with a verdict, from pages with ``tokens`` and ``verdict`` (null: not known).
 
     FP-growth finds the combinations in at least ``min_support`` of the pages;
-    those followed by one verdict in at least ``min_confidence`` of their pages
-    become rules. At most (1 / min_support) tokens per page length are
-    frequent, so the rules stay few however many pages there are. Returns
-    ``antecedent``, ``verdict``, ``confidence`` and ``support``.
+    those with one verdict in at least ``min_confidence`` of all their pages,
+    pages without a verdict included, become rules. Their tokens are frequent,
+    so they are few however many pages there are. Returns ``antecedent``,
+    ``verdict``, ``confidence`` and ``support``.
     """
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(VERDICT), "verdict")).alias("items"))
+    standing_for = frequent_tokens(pages, min_support)
+    schema = "antecedent array<string>, verdict string, confidence double, support double"
+    if not standing_for:
+        return pages.sparkSession.createDataFrame([], schema)
+    names = F.create_map(*(F.lit(part) for pair in standing_for.items() for part in pair))
+    tokens = F.array_distinct(F.array_compact(F.transform("tokens", lambda token: names[token])))
+    verdict = F.array_compact(F.array(F.concat(F.lit(VERDICT), "verdict")))
+    baskets = pages.select(F.concat(tokens, verdict).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     return (model.associationRules.withColumn("consequent", F.element_at("consequent", 1))
             .where(F.col("consequent").startswith(VERDICT))
@@ -76,19 +98,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], min_support: float = 0.0
     """Judge every page's URL by the longest fitting rule, or else by mined token combinations.
 
     ``rules`` maps rules such as ``example.com/en/`` to ``allow`` or
-    ``block``. Pages with a rule are the labelled ones from which token
-    combinations are mined; they judge the rest, and a page that none fits is
-    allowed. Returns ``page_id``, ``host``, ``path``, ``rule`` (or null) and
-    ``verdict``; null URLs and those without ``://`` have an empty host and
-    path. Repeated rows are judged alike.
+    ``block``. Pages with a rule are labelled by it. Token combinations are
+    mined from all pages, so those that mostly stand on pages without a rule
+    don't judge; the others judge the pages without a rule, and a page that
+    none fits is allowed. Returns ``page_id``, ``host``, ``path``, ``rule``
+    (or null) and ``verdict``; null URLs and those without ``://`` have an
+    empty host and path. Repeated rows are judged alike.
     """
     parts = with_url_parts(pages.select("page_id", "url")).select("page_id", "host", "path")
     ruled = parts.withColumn("rule", longest_rule(rules))
     blocked = F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == "block"])
     given = F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow"))
-    labelled = ruled.where("rule is not null").select(url_tokens().alias("tokens"), given.alias("verdict"))
+    known = ruled.select(url_tokens().alias("tokens"), given.alias("verdict"))
     open_urls = (ruled.where("rule is null").select("host", "path").distinct()
                  .withColumn("tokens", url_tokens()))
-    mined = match_rules(open_urls, mine_rules(labelled, min_support, min_confidence))
+    mined = match_rules(open_urls, mine_rules(known, min_support, min_confidence))
     return (ruled.join(mined, ["host", "path"], "left")
             .select("page_id", "host", "path", "rule", F.coalesce(given, "mined", F.lit("allow")).alias("verdict")))

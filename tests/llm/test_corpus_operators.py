@@ -157,6 +157,17 @@ def test_contamination_finds_whole_and_edited_items(spark, documents, nothing):
     assert contamination.find_contamination(nothing, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    texts = [prose(400) + " Zebra, QUARTZ! violin " + prose(30), "zebra quartz", "quartz zebra violin", prose(50), "zebra", None]
+    items = ["zebra quartz violin", "zebra quartz", "Zebra", "violin zebra", " ".join(texts[3].split()[7:11]), ""]
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = contamination.find_contamination(held, spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    plain = [" " + re.sub("[^a-z]+", " ", (text or "").lower()).strip() + " " for text in texts + items]
+    expected = {(d, i) for d in range(len(texts)) for i in range(len(items))
+                if plain[len(texts) + i].strip() and plain[len(texts) + i] in plain[d]}
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == expected and len(expected) == 8
+
+
 def test_toxicity_ranks_held_out_labels(spark, nothing):
     # Made-up documents: toxic ones hold a few of ten telltale words.
     telltales = [f"slur{n}" for n in range(10)]
@@ -189,6 +200,18 @@ def test_url_rules_take_the_longest_fit(spark):
     assert url_filter.judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
 
 
+def test_mined_tokens_block_only_where_most_of_their_pages_are_blocked(spark):
+    # Made-up pages: casino pages are nearly all blocked by a rule, shop pages only half of them.
+    urls = [f"http://bad.test/casino/win/{n}" for n in range(90)] + [f"http://x{n}.org/casino/win" for n in range(9)]
+    urls += [f"http://bad.test/shop/{n}" for n in range(50)] + [f"http://x{n}.org/shop" for n in range(50)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    verdicts = {row.page_id: row.verdict for row in url_filter.judge_urls(pages, {"bad.test/": "block"}).collect()}
+    assert verdicts == {n: "allow" if "x" in url and "shop" in url else "block" for n, url in enumerate(urls)}
+    tokens = url_filter.with_url_parts(pages).select(url_filter.url_tokens().alias("tokens"))
+    standing_for = url_filter.frequent_tokens(tokens, 0.01)
+    assert standing_for["path:win"] == standing_for["path:casino"] != standing_for["path:shop"]
+
+
 def test_rows_that_share_an_id_keep_one_copy_of_their_text(spark):
     once, other = prose(60), prose(70)
     rows = spark.createDataFrame([(1, once), (1, once), (1, other), (2, once), (3, "short")],
@@ -231,6 +254,17 @@ def test_nearest_vectors_reach_high_recall(spark):
     assert neighbours.nearest_vectors(usable.limit(0), usable).count() == 0
 
 
+def test_repeated_ids_and_short_vectors_hide_no_neighbours(spark):
+    rows = [(0, [1.0, 2.0])] + [(n, [RNG.gauss(0, 1) for _ in range(8)]) for n in range(1, 60)]
+    rows += [(7, rows[7][1])] * 7 + [(60, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    usable = neighbours.usable_vectors(table, "vec_id", "embedding")
+    found = neighbours.nearest_vectors(usable, usable).collect()
+    answers = {n: [row.vec_id for row in found if row.query_id == n] for n in range(61)}
+    assert answers[0] == [60] and answers[60] == [0]
+    assert all(len(set(answers[n])) == len(answers[n]) == 5 for n in range(1, 60))
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     body = "<p>é\r\n\r\nWARC/1.1</p>" * 9
     pages = [(5, "http://b.org/x", body), (3, "http://a.org/ y\n", body), (8, None, body), (1, "http://b.org/", None),
