@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Below this share there are more candidates than the sketch can hold.
+SMALLEST_SHARE = 5e-5
+
 
 def heavy_hitters(df: DataFrame, cols: Sequence[str], share: float,
                   count_col: str = "count") -> DataFrame:
@@ -15,8 +18,10 @@ def heavy_hitters(df: DataFrame, cols: Sequence[str], share: float,
     A frequent-items sketch of fixed size names the candidates, at most four
     times as many as can reach the share; a second pass counts them exactly.
     """
+    if share < SMALLEST_SHARE:
+        raise ValueError(f"the sketch finds shares from {SMALLEST_SHARE} up, not {share}")
     key = F.xxhash64(*cols)
-    wanted = min(int(4 / share) + 1, 100_000)
+    wanted = int(4 / share) + 1
     sketch = df.select(key.alias("_key")).agg(
         F.expr(f"approx_top_k(_key, {wanted}, {min(16 * wanted, 1_000_000)})").alias("_top"), F.count("*").alias("_total"))
     # One row per candidate: a proven bound, so safe to broadcast.

@@ -45,10 +45,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst``, ``weight``.
     Iterates from the uniform vector until the L1 change is below ``tol``.
+    A graph without nodes has no rows.
     """
     checkpoint_dir(nodes.sparkSession)
     nodes = nodes.checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = edges.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("_share")).checkpoint()
