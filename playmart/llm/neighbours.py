@@ -36,7 +36,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _centres(vectors: np.ndarray, lists: int, rounds: int = 10, seed: int = 7) -> np.ndarray:
+def spherical_centres(vectors: np.ndarray, lists: int, rounds: int = 10, seed: int = 7) -> np.ndarray:
     """Spherical k-means."""
     rng = np.random.default_rng(seed)
     distinct = np.unique(vectors, axis=0)
@@ -149,7 +149,7 @@ def _nearest(vectors: DataFrame, queries: DataFrame, k: int, recall: float, samp
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     dims = len(chosen[0])
     chosen = _unit(_matrix(chosen))
-    centres = _centres(chosen, max(1, min(math.isqrt(count), len(chosen) // 16)))
+    centres = spherical_centres(chosen, max(1, min(math.isqrt(count), len(chosen) // 16)))
     probes = _probes_needed(chosen, centres, k, recall)
     rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(dims, dims)))[0]
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.columns import text_slices
+from playmart.llm.neighbours import spherical_centres
 from playmart.llm.tokens import DEFAULT_TOKENIZER, encoder
 from playmart.session import scratch_path
 
@@ -18,8 +19,12 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
           "sequence_id bigint, offset bigint")
 
 
-#: A document's rarest terms that decide which documents it is laid beside.
+#: A document's rarest terms, by which documents of the same topics are laid beside each other.
 RAREST = 8
+#: Topics, the nearest of them that place a document, and the documents that they are fitted on.
+TOPICS, NEAREST_TOPICS, TOPIC_SAMPLE = 16, 3, 8192
+#: Numbers that stand for a document's weighted terms.
+DIRECTIONS = 128
 
 
 class TermCounts:
@@ -51,10 +56,38 @@ class TermCounts:
         self.rank = np.empty(len(self.df), ">u4")
         self.rank[np.argsort(self.df, kind="stable")] = np.arange(len(self.df))
 
-    def rarest(self, ids: np.ndarray) -> bytes:
-        """The places of a document's rarest terms that another document holds too, rarest first."""
-        distinct = np.unique(ids)
-        return np.sort(self.rank[distinct[self.df[distinct] > 1]])[:RAREST].tobytes()
+        self.idf = np.log1p((self.documents - self.df + 0.5) / (self.df + 0.5)).astype(np.float32)
+
+
+class Layout:
+    """Where documents lie: beside those of the same topics, and among these beside those with the same rare terms.
+
+    A document's terms, weighted by how rare they are in the corpus, are
+    projected to a few numbers. Topics are the centres of such projections,
+    fitted on a bounded sample; every document goes to its nearest ones.
+    """
+
+    def __init__(self, counts: TermCounts, sample: list[bytes]):
+        self.counts = counts
+        signs = np.random.default_rng(5).choice(np.array([-1, 1], np.float32), (len(counts.df), DIRECTIONS))
+        self.projection = signs * counts.idf[:, None]
+        points = np.stack([self._place(*self._terms(ids)) for ids in sample]) if sample else np.eye(DIRECTIONS)[:1]
+        self.topics = spherical_centres(points.astype(np.float64), TOPICS).astype(np.float32)
+
+    @staticmethod
+    def _terms(ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.frombuffer(ids, np.uint32), return_counts=True)
+
+    def _place(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+        place = np.sqrt(times, dtype=np.float32) @ self.projection[terms]
+        return place / (np.linalg.norm(place) or 1)
+
+    def key(self, ids: bytes) -> bytes:
+        """Documents are sorted by this: the nearest topics, then the rarest terms that another document holds too."""
+        terms, times = self._terms(ids)
+        near = np.argsort(-(self.topics @ self._place(terms, times)), kind="stable")[:NEAREST_TOPICS]
+        shared = self.counts.rank[terms[self.counts.df[terms] > 1]]
+        return near.astype(np.uint8).tobytes() + np.sort(shared)[:RAREST].tobytes()
 
 
 class Bm25Index:
@@ -72,9 +105,8 @@ class Bm25Index:
         order = np.argsort(terms, kind="stable")
         self.starts = np.searchsorted(terms[order], np.arange(int(terms.max()) + 2))
         here, df = np.diff(self.starts), counts.df
-        idf = np.log1p((counts.documents - df + 0.5) / (df + 0.5)).astype(np.float32)
         self.owners = owners[order]
-        self.weights = (idf[terms] * tf * (k1 + 1) / (tf + norm[owners]))[order]
+        self.weights = (counts.idf[terms] * tf * (k1 + 1) / (tf + norm[owners]))[order]
         # Each document asks with its rarest terms that another document holds too.
         self.queries = []
         for distinct, _ in counted:
@@ -128,11 +160,10 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
 
     The documents are encoded and stored once, and the documents that hold
     each token are counted over the whole corpus. All documents are then sorted
-    by their rarest shared terms, wherever they stood in the input, so that
-    those with the same rare terms lie together; ties are spread by a hash of
-    the id, so no term sends all its documents to one task. The sorted
-    partitions are read in shards of about ``shard_tokens`` tokens: documents
-    that share only more frequent terms can still lie in different shards.
+    by topic and rare terms (see ``Layout``), wherever they stood in the input;
+    ties are spread by a hash of the id, so no topic or term sends all its
+    documents to one task. The sorted partitions are read in shards of about
+    ``shard_tokens`` tokens: a document's neighbours can still lie in others.
     A BM25 inverted index over a shard returns the unused neighbours of each
     window's seed document, which fill the window greedily; a document that
     does not fit is cut, and its rest opens and seeds the next window. What is
@@ -164,10 +195,16 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
     encoded = documents.sparkSession.read.parquet(path)
     counts = TermCounts(encoded)
 
-    def add_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = min(1.0, 1.2 * TOPIC_SAMPLE / max(counts.documents, 1))
+    # Long texts are left out of the sample, which comes to the driver; they are placed like all others.
+    sampled = encoded.select("ids").where((F.rand(17) < share) & (F.length("ids") <= 4 * window)).limit(TOPIC_SAMPLE)
+    layout = documents.sparkSession.sparkContext.broadcast(
+        Layout(counts, sampled.toArrow().column("ids").to_pylist()))
+
+    def add_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rarest = [counts.rarest(np.frombuffer(ids.as_buffer(), np.uint32)) for ids in batch.column("ids")]
-            yield batch.append_column("rarest", pa.array(rarest, pa.binary()))
+            places = [layout.value.key(ids.as_buffer()) for ids in batch.column("ids")]
+            yield batch.append_column("place", pa.array(places, pa.binary()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
@@ -224,5 +261,5 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
         if rows:
             yield batch_of(rows)
 
-    return (encoded.mapInArrow(add_rarest, "doc_id bigint, ids binary, rarest binary")
-            .sort("rarest", F.xxhash64("doc_id")).select("doc_id", "ids").mapInArrow(pack, PIECES))
+    return (encoded.mapInArrow(add_place, "doc_id bigint, ids binary, place binary")
+            .sort("place", F.xxhash64("doc_id")).select("doc_id", "ids").mapInArrow(pack, PIECES))

@@ -27,6 +27,17 @@ class _ByteLetters(dict):
         return letters
 
 
+class _WordIds(dict):
+    """Word -> its token ids as bytes, encoded on demand."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class TokenEncoder:
     """Encodes texts with a tokenizer that encodes the matches of a pattern one by one.
 
@@ -48,14 +59,14 @@ class TokenEncoder:
         self.letters = _ByteLetters(self.tokenizer.pre_tokenizer)
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.cached = cached
-        self.known: dict[str, bytes] = {}
+        self.known = _WordIds(self._encode_word)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = self.known.get(piece)
-        if ids is None:
-            tokens = self.model.tokenize(piece.translate(self.letters))
-            ids = self.known[piece] = array("I", [token.id for token in tokens]).tobytes()
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        if not word.isalpha():
+            pieces = self.find_pieces(word)
+            if pieces != [word]:
+                return b"".join(map(self.known.__getitem__, pieces))
+        return array("I", [token.id for token in self.model.tokenize(word.translate(self.letters))]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -63,15 +74,9 @@ class TokenEncoder:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         latin = text.isascii() or LATIN.fullmatch(text)
         words = (text.lower() if latin else self.normalizer.normalize_str(text)).split()
-        known = self.known
-        if len(known) > self.cached:
-            known.clear()
-        for word in set(words).difference(known):
-            if word.isalpha():
-                self._encode_piece(word)
-            else:
-                known[word] = b"".join(map(self._encode_piece, self.find_pieces(word)))
-        return b"".join(map(known.__getitem__, words))
+        if len(self.known) > self.cached:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
