@@ -159,7 +159,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     anchors = _anchor_rows(documents, length)
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     path = scratch_path(spark, "repeated-anchors")
-    anchors.join(repeated, "anchor").write.parquet(path)
+    anchors.join(repeated, "anchor").write.option("compression", "zstd").parquet(path)
     found = spark.read.parquet(path)
     buckets = found.count() // BUCKET + 1
     by_document = found.groupBy("doc_id", "doc_copy").agg(
