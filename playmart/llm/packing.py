@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,10 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
 RAREST = 8
 #: Topics, the nearest of them that place a document, and the documents that they are fitted on.
 TOPICS, NEAREST_TOPICS, TOPIC_SAMPLE = 16, 3, 8192
+#: Documents that are looked at for each partition to find its borders.
+PER_PARTITION = 20
 #: Numbers that stand for a document's weighted terms.
-DIRECTIONS = 128
+DIRECTIONS = 64
 
 
 class TermCounts:
@@ -53,7 +56,7 @@ class TermCounts:
         self.df = np.zeros(max(found, default=0) + 1, np.int64)
         self.df[list(found)] = list(found.values())
         # Places of the terms from rare to frequent.
-        self.rank = np.empty(len(self.df), ">u4")
+        self.rank = np.empty(len(self.df), np.uint32)
         self.rank[np.argsort(self.df, kind="stable")] = np.arange(len(self.df))
 
         self.idf = np.log1p((self.documents - self.df + 0.5) / (self.df + 0.5)).astype(np.float32)
@@ -87,7 +90,9 @@ class Layout:
         terms, times = self._terms(ids)
         near = np.argsort(-(self.topics @ self._place(terms, times)), kind="stable")[:NEAREST_TOPICS]
         shared = self.counts.rank[terms[self.counts.df[terms] > 1]]
-        return near.astype(np.uint8).tobytes() + np.sort(shared)[:RAREST].tobytes()
+        if len(shared) > RAREST:
+            shared = np.partition(shared, RAREST)[:RAREST]
+        return near.astype(np.uint8).tobytes() + np.sort(shared).astype(">u4").tobytes()
 
 
 class Bm25Index:
@@ -201,10 +206,29 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
     layout = documents.sparkSession.sparkContext.broadcast(
         Layout(counts, sampled.toArrow().column("ids").to_pylist()))
 
+    def places(batch: pa.RecordBatch) -> list[bytes]:
+        return [layout.value.key(ids.as_buffer()) + mixed.to_bytes(8, "big", signed=True)
+                for ids, mixed in zip(batch.column("ids"), batch.column("mixed").to_pylist())]
+
+    def only_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(places(batch), pa.binary())], ["place"])
+
+    # The borders of the partitions come from a few documents for each of them. Spark's own sort would
+    # find them by placing every document once more.
+    spread = encoded.withColumn("mixed", F.xxhash64("doc_id"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, PER_PARTITION * partitions / max(counts.documents, 1))
+    seen = sorted(row.place for row in
+                  spread.where(F.rand(19) < share).mapInArrow(only_places, "place binary").collect())
+    borders = [bytes(seen[len(seen) * n // partitions]) for n in range(1, partitions)] if seen else []
+
     def add_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = [layout.value.key(ids.as_buffer()) for ids in batch.column("ids")]
-            yield batch.append_column("place", pa.array(places, pa.binary()))
+            found = places(batch)
+            parts = pa.array([bisect_right(borders, place) for place in found], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(found, pa.binary()),
+                                              parts], ["doc_id", "ids", "place", "part"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
@@ -261,5 +285,6 @@ def pack_documents(documents: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end
         if rows:
             yield batch_of(rows)
 
-    return (encoded.mapInArrow(add_place, "doc_id bigint, ids binary, place binary")
-            .sort("place", F.xxhash64("doc_id")).select("doc_id", "ids").mapInArrow(pack, PIECES))
+    placed = spread.mapInArrow(add_place, "doc_id bigint, ids binary, place binary, part int")
+    return (placed.repartitionById(partitions, "part").sortWithinPartitions("place")
+            .select("doc_id", "ids").mapInArrow(pack, PIECES))
