@@ -92,8 +92,10 @@ def test_song_files(spark, data_root, scale):
 
 
 def test_all_or_nothing_load_fails_on_malformed_lines(spark, sf01):
+    from playmart.plans import loading as load
+
     with pytest.raises(Exception, match="malformed"):
-        loading.load_event_log(spark, sf01)
+        load.load_events(loading.fresh_warehouse(spark), log_json(spark, sf01))
 
 
 def test_cases(spark, tmp_path):
@@ -172,3 +174,47 @@ def test_raw_folders_load_from_the_command_line(spark, tmp_path):
     assert [(row.user_id, row.song_id, row.artist_id) for row in played] == [(3, "SO1", "AR1")]
     main(["reset", *place])
     assert spark.table("from_folders.songplays").count() == 0
+
+
+def test_conditions_on_typed_columns_parse_each_record_once(spark):
+    # Made-up lines; the filters name parsed columns several times.
+    from playmart.schemas import STG_EVENTS
+    from playmart.sources.jsonlog import parse_event_lines, strict_rows
+
+    lines = spark.createDataFrame([('{"userId": 5, "page": "NextSong", "ts": 9}',)], "body string")
+    rows = strict_rows(parse_event_lines(lines, keep=()), STG_EVENTS, "log line")
+    asked = rows.where("userId > 1 AND ts > 1 AND page = 'NextSong' AND level IS NULL")
+    plan = asked._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert asked.count() == 1 and not any("from_json" in line for line in filters)
+
+
+def test_quarantined_records_are_stored_by_name(spark):
+    # Made-up lines, one of them broken on purpose.
+    from playmart.jobs.loading import fresh_warehouse
+    from playmart.plans.loading import land_events
+
+    schema = "source_file string, line_no int, body string"
+    good, bad = ("a.json", 1, '{"userId": 5}'), ("a.json", 2, '{"userId": ')
+    for lines in ([good, bad], [good], [bad], []):
+        wh = fresh_warehouse(spark)
+        land_events(wh, spark.createDataFrame(lines, schema))
+        assert [row.userId for row in wh.table("stg_events").collect()] == [5] * (good in lines)
+        assert [row.line_no for row in wh.table("stg_events_quarantine").collect()] == [2] * (bad in lines)
+
+
+def test_bulk_load_keeps_names_and_titles_in_order(spark, sf001):
+    from playmart.jobs.inputs import log_bulk, song_bulk
+    from playmart.jobs.loading import fresh_warehouse
+    from playmart.plans import loading
+
+    wh = fresh_warehouse(spark)
+    counts = {row.table_name: row.row_count for row in loading.run_warehouse_load(
+        wh, log_bulk(spark, sf001), song_bulk(spark, sf001)).collect()}
+    assert counts["stg_events"] == log_bulk(spark, sf001).where("trim(body) <> ''").count()
+    for table, column in [("users", "first_name"), ("songs", "title")]:
+        for path in wh.table(table).inputFiles():
+            stored = [row[0] or "" for row in spark.read.parquet(path).select(column).collect()]
+            assert stored == sorted(stored, key=str.encode)
+    described = wh.reset() and wh.describe().collect()
+    assert len({row.table_name for row in described}) == 9 and {row.row_count for row in described} == {0}
