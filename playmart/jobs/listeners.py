@@ -38,3 +38,8 @@ def erase_cancelled_listeners(spark: SparkSession, folder: str) -> DataFrame:
     wh.replace(star.build_songplays(events, star.build_songs(catalog), star.build_artists(catalog)), "songplays")
     privacy.erase_listeners(wh, activity.churned_users(wh.table("stg_events")))
     return wh.table("songplays")
+
+
+def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """What listeners thought of each song: likes, dislikes and playlist additions beside its plays."""
+    return listening.song_feedback(listen_log(spark, folder))

@@ -167,3 +167,16 @@ WITH s AS (SELECT DISTINCT sessionId, song FROM listen_log
 SELECT a.song AS song_a, b.song AS song_b, count(*) AS n_sessions
 FROM s a JOIN s b ON a.sessionId = b.sessionId AND a.song < b.song
 GROUP BY a.song, b.song HAVING count(*) >= 2"""
+
+SONG_FEEDBACK = """
+WITH e AS (SELECT DISTINCT * FROM listen_log),
+p AS (SELECT * FROM e WHERE page = 'NextSong'),
+f AS (SELECT row_number() OVER () AS id, * FROM e WHERE page IN ('Like', 'Dislike', 'AddToPlaylist')),
+m AS (SELECT f.page, p.song, p.artist, row_number() OVER (PARTITION BY f.id ORDER BY p.itemInSession DESC NULLS LAST,
+        p.ts DESC NULLS LAST, p.song DESC NULLS LAST, p.artist DESC NULLS LAST) AS place
+      FROM f LEFT JOIN p ON p.sessionId = f.sessionId AND p.itemInSession < f.itemInSession)
+SELECT song, artist, count(*) FILTER (page = 'NextSong') AS n_plays, count(*) FILTER (page = 'Like') AS n_likes,
+  count(*) FILTER (page = 'Dislike') AS n_dislikes, count(*) FILTER (page = 'AddToPlaylist') AS n_playlist_adds
+FROM (SELECT song, artist, page FROM p UNION ALL SELECT song, artist, page FROM m WHERE place = 1)
+GROUP BY song, artist
+"""

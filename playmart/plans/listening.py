@@ -59,3 +59,37 @@ def artist_payout_shares(songplays: DataFrame, artists: DataFrame) -> DataFrame:
                    F.sum(F.col("n") / F.col("total")).alias("units")))
     return shares.join(artists.select("artist_id", "name"), "artist_id", "left").select(
         "month_start", "artist_id", "name", "n_plays", "n_listeners", "units")
+
+
+#: Pages by which a listener judges the song last started, and the column that counts each.
+FEEDBACK = {"Like": "n_likes", "Dislike": "n_dislikes", "AddToPlaylist": "n_playlist_adds"}
+#: Positions of a session that one task looks through at once.
+BLOCK = 1024
+
+
+def song_feedback(events: DataFrame) -> DataFrame:
+    """Plays, likes, dislikes and playlist additions per (song, artist) text, repeated rows counted once.
+
+    Feedback names no song: it goes to the last play at an earlier position
+    of its session. Sessions are cut into blocks of positions, and each block
+    learns from a small table which play came last before it, so no task
+    holds a whole session.
+    """
+    rows = events.where(F.col("page").isin("NextSong", *FEEDBACK)).distinct().withColumn(
+        "block", F.floor(F.col("itemInSession") / BLOCK))
+    played = plays(rows)
+    at = ["sessionId", "block", "itemInSession"]
+    # Greatest ts, then song, then artist, with NULLs last.
+    starts = played.groupBy(*at).agg(F.max(F.struct("ts", "song", "artist")).alias("play"))
+    marks = starts.withColumn("page", F.lit(None).cast("string")).unionByName(
+        rows.where("page <> 'NextSong'").select(*at, "page"), allowMissingColumns=True)
+    before = Window.partitionBy("sessionId", "block").orderBy("itemInSession").rangeBetween(Window.unboundedPreceding, -1)
+    inside = marks.withColumn("found", F.last("play", ignorenulls=True).over(before)).where("page IS NOT NULL")
+    last_of_block = marks.groupBy("sessionId", "block").agg(F.max(
+        F.when(F.col("play").isNotNull(), F.struct("itemInSession", "play"))).alias("last"))
+    earlier = Window.partitionBy("sessionId").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_block.select("sessionId", "block", F.last("last", ignorenulls=True).over(earlier)["play"].alias("carried"))
+    judged = inside.join(carried, ["sessionId", "block"]).withColumn("play", F.coalesce("found", "carried"))
+    return (played.select("song", "artist", "page").unionAll(judged.select("play.song", "play.artist", "page"))
+            .groupBy("song", "artist")
+            .agg(*(F.count_if(F.col("page") == page).alias(name) for page, name in {"NextSong": "n_plays", **FEEDBACK}.items())))

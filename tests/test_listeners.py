@@ -13,11 +13,21 @@ from playmart.jobs import listeners
 from playmart.jobs.loading import fresh_warehouse
 from playmart.operators.cosine import most_similar
 from playmart.plans import corrections, listening, privacy
+from playmart.plans.activity_sql import SONG_FEEDBACK
+from tests.compare import assert_same_rows
 
 RNG = random.Random(11)
 DAY = 86_400
 
 
+@pytest.mark.parametrize("block", [3, 1024])
+def test_feedback_goes_to_the_song_last_started(spark, data_root, monkeypatch, block):
+    monkeypatch.setattr(listening, "BLOCK", block)
+    for scale in ["sf0.01", "odd"]:
+        folder = str(data_root / scale)
+        assert_same_rows(listeners.song_feedback(spark, folder), folder, SONG_FEEDBACK)
+
+
 def plays_of(spark, rows):
     return spark.createDataFrame(rows, "userId bigint, ts bigint, length double").withColumn("page", F.lit("NextSong"))
 
