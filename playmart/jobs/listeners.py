@@ -43,3 +43,13 @@ def erase_cancelled_listeners(spark: SparkSession, folder: str) -> DataFrame:
 def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """What listeners thought of each song: likes, dislikes and playlist additions beside its plays."""
     return listening.song_feedback(listen_log(spark, folder))
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners who played music in several sessions at once: shared accounts or automated use."""
+    return listening.shared_accounts(listen_log(spark, folder))
+
+
+def listener_year_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's year in review, with their rank among their favourite artist's listeners."""
+    return listening.listener_year_review(listen_log(spark, folder))

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs.inputs import listen_log, log_bulk, log_json, song_bulk, song_catalog, song_json
-from playmart.plans import loading
+from playmart.plans import loading, provisional
 from playmart.session import scratch_path
 from playmart.warehouse import Warehouse
 
@@ -49,6 +49,11 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
                                      song_catalog(spark, folder))
 
 
+def build_complete_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a star in which songs missing from the catalog have rows too; plays per song and artist text."""
+    return provisional.build_complete_star(fresh_warehouse(spark), listen_log(spark, folder), song_catalog(spark, folder))
+
+
 def run_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reset, load raw JSON all or nothing, build and store the star; row counts."""
     return loading.run_warehouse_load(fresh_warehouse(spark), log_bulk(spark, folder),

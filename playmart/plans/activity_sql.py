@@ -180,3 +180,32 @@ SELECT song, artist, count(*) FILTER (page = 'NextSong') AS n_plays, count(*) FI
 FROM (SELECT song, artist, page FROM p UNION ALL SELECT song, artist, page FROM m WHERE place = 1)
 GROUP BY song, artist
 """
+
+SHARED_ACCOUNTS = """
+WITH p AS (SELECT DISTINCT userId, sessionId, ts, ceil(length)::BIGINT AS n FROM listen_log
+           WHERE page = 'NextSong' AND userId IS NOT NULL AND ts > 0 AND length > 0 AND isfinite(length)),
+c AS (SELECT userId, second, count(DISTINCT sessionId) AS sessions
+      FROM (SELECT userId, sessionId, unnest(range(ts, ts + n)) AS second FROM p) GROUP BY userId, second)
+SELECT userId AS user_id, count(*) AS listening_seconds, count(*) FILTER (sessions > 1) AS shared_seconds,
+  max(sessions) AS max_sessions,
+  TIMESTAMP '1970-01-01' + to_seconds(min(second) FILTER (sessions > 1)) AS first_shared
+FROM c GROUP BY userId HAVING max(sessions) > 1
+"""
+
+LISTENER_YEAR_REVIEW = """
+WITH p AS (SELECT *, (TIMESTAMP '1970-01-01' + to_seconds(ts))::DATE AS day
+           FROM (SELECT DISTINCT * FROM listen_log) WHERE page = 'NextSong' AND userId IS NOT NULL AND ts > 0),
+d AS (SELECT DISTINCT userId, year(day) AS year, day FROM p),
+runs AS (SELECT userId, year, count(*) AS n
+         FROM (SELECT *, day - row_number() OVER (PARTITION BY userId, year ORDER BY day)::INT AS run FROM d)
+         GROUP BY userId, year, run),
+fans AS (SELECT userId, year(day) AS year, artist, count(*) AS n FROM p WHERE artist IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY year, artist ORDER BY n DESC) AS fan_rank,
+             row_number() OVER (PARTITION BY userId, year ORDER BY n DESC, artist) AS place FROM fans)
+SELECT s.userId AS user_id, s.year, n_plays, listen_seconds, n_songs,
+  (SELECT max(n) FROM runs WHERE runs.userId = s.userId AND runs.year = s.year) AS longest_streak,
+  artist AS top_artist, n AS top_artist_plays, fan_rank
+FROM (SELECT userId, year(day) AS year, count(*) AS n_plays, coalesce(sum(length), 0) AS listen_seconds,
+        count(DISTINCT (song, artist)) FILTER (song IS NOT NULL) AS n_songs FROM p GROUP BY ALL) s
+LEFT JOIN ranked r ON r.userId = s.userId AND r.year = s.year AND place = 1
+"""

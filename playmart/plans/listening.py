@@ -1,11 +1,11 @@
-"""Who listens when, and whom their subscriptions pay."""
+"""Who listens when, to what and from how many places, and whom their subscriptions pay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.timeparts import SECONDS_PER_DAY, from_epoch
+from playmart.functions.timeparts import SECONDS_PER_DAY, epoch_date, from_epoch
 from playmart.operators.relational import plays
 
 DAY = SECONDS_PER_DAY
@@ -61,6 +61,78 @@ def artist_payout_shares(songplays: DataFrame, artists: DataFrame) -> DataFrame:
         "month_start", "artist_id", "name", "n_plays", "n_listeners", "units")
 
 
+def shared_accounts(events: DataFrame) -> DataFrame:
+    """Listeners whose plays of different sessions cover the same second, and for how long.
+
+    A play covers every whole second from its start until its length is over;
+    plays of one session that overlap count once. Plays are cut at midnight
+    and shuffled once, by listener and day: a task never holds more than the
+    seconds at which a listener's sessions start and stop playing that day.
+    """
+    used = plays(events).where("userId IS NOT NULL AND ts > 0 AND length > 0 AND length < double('Infinity')")
+    end = F.col("ts") + F.ceil("length")
+    pieces = (used.select("userId", "sessionId", "ts", end.alias("end"),
+                          F.explode(F.sequence(F.floor(F.col("ts") / DAY), F.floor((end - 1) / DAY))).alias("day"))
+              .select("userId", "day", "sessionId", F.greatest("ts", F.col("day") * DAY).alias("start"),
+                      F.least("end", (F.col("day") + 1) * DAY).alias("end"))
+              .repartition("userId", "day")
+              .groupBy("userId", "day", "sessionId", "start").agg(F.max("end").alias("end")))
+    earlier = Window.partitionBy("userId", "day", "sessionId").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = pieces.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+    changes = (added.select("userId", "day", F.explode(F.array(
+        F.struct(F.col("start").alias("second"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("second"), F.lit(-1).alias("change")))).alias("step"))
+        .groupBy("userId", "day", "step.second").agg(F.sum("step.change").alias("change")))
+    order = Window.partitionBy("userId", "day").orderBy("second")
+    # From each change to the next, the same number of sessions plays.
+    spans = changes.select("userId", "second", F.sum("change").over(order).alias("sessions"),
+                           (F.lead("second").over(order) - F.col("second")).alias("seconds"))
+    shared = F.col("sessions") > 1
+    return (spans.where("sessions > 0").groupBy(F.col("userId").cast("long").alias("user_id"))
+            .agg(F.sum("seconds").alias("listening_seconds"), F.sum(F.when(shared, F.col("seconds"))).alias("shared_seconds"),
+                 F.max("sessions").alias("max_sessions"), from_epoch(F.min(F.when(shared, F.col("second")))).alias("first_shared"))
+            .where("max_sessions > 1"))
+
+
+def _longest_run(days: list[str]) -> Column:
+    """The most consecutive ones in the given columns of 64 bits, read one after the other."""
+    bits = F.concat(*(F.lpad(F.bin(F.col(name)), 64, "0") for name in days))
+    return F.array_max(F.transform(F.split(bits, "0+"), F.length))
+
+
+def listener_year_review(events: DataFrame) -> DataFrame:
+    """Each listener's calendar year: plays, time, songs, longest daily streak, and how big a fan of whom.
+
+    The days of a year are bits of six numbers, so they add up through the
+    same partial aggregates as the plays, from songs to artists to listeners.
+    An artist's fans are ranked by how many of them have each number of
+    plays, a table that stays small however many fans there are.
+    """
+    rows = plays(events).where("userId IS NOT NULL AND ts > 0").distinct()
+    date = epoch_date("ts")
+    place = F.dayofyear(date) - 1
+    days = [f"days_{n}" for n in range(6)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), 63 - place % 64)
+    songs = (rows.select(F.col("userId").cast("long").alias("user_id"), F.year(date).alias("year"), "artist", "song", "length",
+                         *(F.when(F.floor(place / 64) == n, bit).otherwise(0).alias(name) for n, name in enumerate(days)))
+             .groupBy("user_id", "year", "artist", "song")
+             .agg(F.count("*").alias("n_plays"), F.sum("length").alias("seconds"), *(F.bit_or(name).alias(name) for name in days)))
+    artists = songs.groupBy("user_id", "year", "artist").agg(
+        F.sum("n_plays").alias("n_plays"), F.sum("seconds").alias("seconds"), F.count("song").alias("n_songs"),
+        *(F.bit_or(name).alias(name) for name in days))
+    favourite = F.min(F.when(F.col("artist").isNotNull(), F.struct((-F.col("n_plays")).alias("fewer"), "artist")))
+    years = artists.groupBy("user_id", "year").agg(
+        F.sum("n_plays").alias("n_plays"), F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("listen_seconds"),
+        F.sum("n_songs").alias("n_songs"), *(F.bit_or(name).alias(name) for name in days), favourite.alias("favourite")
+    ).select("user_id", "year", "n_plays", "listen_seconds", "n_songs", _longest_run(days).alias("longest_streak"),
+             F.col("favourite.artist").alias("top_artist"), (-F.col("favourite.fewer")).alias("top_artist_plays"))
+    bigger = Window.partitionBy("year", "artist").orderBy(F.desc("n_plays")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (artists.where("artist IS NOT NULL").groupBy("year", "artist", "n_plays").agg(F.count("*").alias("fans"))
+             .select("year", F.col("artist").alias("top_artist"), F.col("n_plays").alias("top_artist_plays"),
+                     (1 + F.coalesce(F.sum("fans").over(bigger), F.lit(0))).alias("fan_rank")))
+    return years.join(ranks, ["year", "top_artist", "top_artist_plays"], "left").select(*years.columns, "fan_rank")
+
+
 #: Pages by which a listener judges the song last started, and the column that counts each.
 FEEDBACK = {"Like": "n_likes", "Dislike": "n_dislikes", "AddToPlaylist": "n_playlist_adds"}
 #: Positions of a session that one task looks through at once.

@@ -257,9 +257,12 @@ def song_matches(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def match_exactly(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every play once, with the song and artist id of its (title, name) in ``song_matches``."""
+    """Every play once, with the song and artist id of its (title, name) in ``song_matches``.
+
+    A match without a name is for plays without an artist text.
+    """
     p = plays(events).select("song", "artist", "ts", "userId", "level", "sessionId", "location", "userAgent")
-    return p.join(matches, (p["song"] == matches["title"]) & (p["artist"] == matches["name"]), "left")
+    return p.join(matches, (p["song"] == matches["title"]) & p["artist"].eqNullSafe(matches["name"]), "left")
 
 
 def texted_songplays(events: DataFrame, matches: DataFrame, unit: str = "s") -> DataFrame:

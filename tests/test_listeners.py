@@ -1,6 +1,7 @@
 """Concurrency, payouts, corrections, erasure and similar songs against plain computations on made-up rows."""
 
 import datetime as dt
+import math
 import random
 import unicodedata
 from collections import Counter, defaultdict
@@ -13,7 +14,7 @@ from playmart.jobs import listeners
 from playmart.jobs.loading import fresh_warehouse
 from playmart.operators.cosine import most_similar
 from playmart.plans import corrections, listening, privacy
-from playmart.plans.activity_sql import SONG_FEEDBACK
+from playmart.plans.activity_sql import LISTENER_YEAR_REVIEW, SHARED_ACCOUNTS, SONG_FEEDBACK
 from tests.compare import assert_same_rows
 
 RNG = random.Random(11)
@@ -28,6 +29,51 @@ def test_feedback_goes_to_the_song_last_started(spark, data_root, monkeypatch, b
         assert_same_rows(listeners.song_feedback(spark, folder), folder, SONG_FEEDBACK)
 
 
+@pytest.mark.parametrize("job,sql", [(listeners.shared_accounts, SHARED_ACCOUNTS),
+                                     (listeners.listener_year_review, LISTENER_YEAR_REVIEW)])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listener_reports_match_reference_sql(spark, data_root, job, sql, scale):
+    folder = str(data_root / scale)
+    assert assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_sharing_counts_sessions_not_plays_and_crosses_midnight(spark):
+    midnight = 20_000 * DAY
+    rows = [(1, 1, midnight - 10, 20.0), (1, 2, midnight - 5, 10.5), (1, 2, midnight - 5, 10.5), (1, 3, midnight + 2, 1.0),
+            # One session that overlaps itself, sessions that only touch, and rows that don't count.
+            (2, 1, midnight, 9.0), (2, 1, midnight + 3, 9.0), (3, 1, midnight, 2.0), (3, 2, midnight + 2, 2.0),
+            (None, 1, midnight, 9.0), (None, 2, midnight, 9.0), (4, 1, 0, 9.0), (4, 2, 0, 9.0),
+            (5, 1, midnight, float("nan")), (5, 2, midnight, float("inf")), (5, 3, midnight, 5.0), (5, 4, midnight, None)]
+    rows += [(6, session, midnight + RNG.randint(0, 3 * DAY), RNG.choice([0.2, 7.0, 500.5, 90_000.0]))
+             for session in range(6) for _ in range(5)]
+    events = spark.createDataFrame(rows, "userId bigint, sessionId bigint, ts bigint, length double").withColumn(
+        "page", F.lit("NextSong"))
+    playing = defaultdict(set)
+    for user, session, ts, length in rows:
+        if user == 6:
+            for second in range(ts, ts + math.ceil(length)):
+                playing[second].add(session)
+    shared = [second for second, sessions in playing.items() if len(sessions) > 1]
+    start = dt.datetime(1970, 1, 1)
+    assert {tuple(row) for row in listening.shared_accounts(events).collect()} == {
+        (1, 20, 11, 3, start + dt.timedelta(seconds=midnight - 5)),
+        (6, len(playing), len(shared), max(map(len, playing.values())), start + dt.timedelta(seconds=min(shared)))}
+    assert listening.shared_accounts(events.limit(0)).count() == 0
+
+
+def test_streaks_stay_within_a_year(spark):
+    # Leap year: 2024 has 366 days. Listener 1 plays daily from 2023-12-30 to the end of 2024.
+    first = dt.date(2023, 12, 30)
+    rows = [(1, (first - dt.date(1970, 1, 1)).days * DAY + n * DAY + 1, None, "a", None) for n in range(368)]
+    rows += [(2, 1, None, None, 1.5), (2, 64 * DAY, "s", None, 2.0), (2, 63 * DAY, "s", "b", None), (3, 5 * DAY, "t", "b", None)]
+    events = spark.createDataFrame(rows, "userId bigint, ts bigint, song string, artist string, length double").withColumn(
+        "page", F.lit("NextSong"))
+    assert {tuple(row) for row in listening.listener_year_review(events).collect()} == {
+        (1, 2023, 2, 0.0, 0, 2, "a", 2, 1), (1, 2024, 366, 0.0, 0, 366, "a", 366, 1),
+        (2, 1970, 3, 3.5, 2, 2, "b", 1, 1), (3, 1970, 1, 0.0, 1, 1, "b", 1, 1)}
+    assert listening.listener_year_review(events.limit(0)).count() == 0
+
+
 def plays_of(spark, rows):
     return spark.createDataFrame(rows, "userId bigint, ts bigint, length double").withColumn("page", F.lit("NextSong"))
 
