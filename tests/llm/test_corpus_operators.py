@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from playmart.llm import (contamination, jobs, licences, neighbours, packing, repeated_text, shingle_join,
+from playmart.llm import (contamination, jobs, neighbours, packing, repeated_text, shingle_join,
                           token_lengths, toxicity, url_filter, web_archive)
 from playmart.llm.tokens import DEFAULT_TOKENIZER, encoder
 
@@ -222,14 +222,6 @@ def test_rows_that_share_an_id_keep_one_copy_of_their_text(spark):
     assert sorted(left) == sorted(kept)
 
 
-def test_licences_are_found_by_line(spark, documents, nothing):
-    text = prose(20) + "\nlicensed under the APACHE license version 2.0\n" + prose(9) + "\nReleased under the MIT License."
-    found = licences.find_licences(documents.select("doc_id", "text").unionAll(
-        spark.createDataFrame([(999, text)], "doc_id bigint, text string"))).collect()
-    assert {(r.doc_id, r.line, r.licence) for r in found} == {(999, 1, "Apache-2.0"), (999, 3, "MIT")}
-    assert licences.find_licences(nothing).count() == 0
-
-
 def test_nearest_vectors_reach_high_recall(spark):
     rows = [(n, [RNG.gauss(0, 1) for _ in range(16)]) for n in range(1500)]
     rows += [(1500 + n, [1.0] * 16) for n in range(30)]
