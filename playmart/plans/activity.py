@@ -6,6 +6,8 @@ zone-free timestamps; dates are whole days since the epoch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,16 +76,18 @@ def validation_counts(violations: DataFrame) -> DataFrame:
 
 
 def event_log_profile(events: DataFrame) -> DataFrame:
-    """Per column: all rows, NULLs and exact distinct non-NULL values."""
-    cols = events.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_dist{i}"))
-    wide = events.agg(*aggs)
-    entries = ", ".join(f"'{c}', _rows, _null{i}, _dist{i}" for i, c in enumerate(cols))
-    return wide.selectExpr(
-        f"stack({len(cols)}, {entries}) AS (column_name, n_rows, n_null, n_distinct)")
+    """Per column: all rows, NULLs and exact distinct non-NULL values.
+
+    Each column is read and counted on its own: its values shrink to one row
+    each before they are shuffled, and no row is copied for another column.
+    """
+    def profile(name: str) -> DataFrame:
+        values = events.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                          F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+                          F.count("value").alias("n_distinct")).select(F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionAll, map(profile, events.columns))
 
 
 def out_of_order_events(events: DataFrame) -> DataFrame:
