@@ -1,20 +1,19 @@
 """Artist graphs from within-session listening moves: PageRank and communities.
 
 Both algorithms iterate DataFrame joins over an edge table.  The rank or
-label table is checkpointed to the shared folder every few rounds, which
-cuts the growing lineage and lets a lost executor recompute only from the
-last checkpoint.  Only one number per round (the change) reaches the
-driver, to decide when to stop.
+label table is checkpointed to the shared folder, which cuts the growing
+lineage and lets a lost executor recompute only from the last checkpoint.
+Only a number or two per round (the change) reach the driver, to decide
+when to stop.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators import components
+from playmart.operators.ids import with_row_ids
 from playmart.operators.relational import plays
 from playmart.operators.sequences import with_previous
 from playmart.session import checkpoint_dir
@@ -25,7 +24,7 @@ DAMPING = 0.85
 def artist_transitions(events: DataFrame) -> DataFrame:
     """(src, dst, weight): moves between different artists in consecutive session plays."""
     p = plays(events).filter(F.col("ts").isNotNull() & F.col("artist").isNotNull())
-    rows = p.select("sessionId", "ts", "itemInSession", "artist").distinct()
+    rows = p.select("sessionId", "ts", "itemInSession", "artist")
     seq = with_previous(rows, "sessionId", "ts", ["itemInSession", "artist"], "artist")
     moves = seq.filter(F.col("prev_artist").isNotNull()
                        & (F.col("prev_artist") != F.col("artist")))
@@ -39,44 +38,45 @@ def artist_nodes(events: DataFrame) -> DataFrame:
         F.col("artist").alias("node")).distinct()
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-10, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
     """PageRank with weighted edges; dangling nodes spread their score evenly.
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst``, ``weight``.
     Iterates from the uniform vector until the L1 change is below ``tol``.
     A graph without nodes has no rows.
+
+    Nodes are numbered first. The edges are dealt out by their source once and
+    stay there, so a round moves only scores: one number per node and task.
     """
-    checkpoint_dir(nodes.sparkSession)
-    nodes = nodes.checkpoint()
-    n = nodes.count()
+    spark = nodes.sparkSession
+    checkpoint_dir(spark)
+    names = with_row_ids(nodes, "id").checkpoint()
+    n = names.count()
     if not n:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = edges.join(out_w, "src").select(
-        "src", "dst", (F.col("weight") / F.col("_out")).alias("_share")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    flags = nodes.join(has_out, "node", "left").select(
-        "node", F.col("_has_out").isNull().alias("_dangling")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    dangling = flags.filter("_dangling").count() / n
-    for i in count():
-        passed = ranks.join(links, ranks["node"] == links["src"]).groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("_share")).alias("_in"))
+    sources, targets = (names.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")) for end in ("src", "dst"))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("from"))
+    links = (edges.join(sources, "src").join(targets, "dst")
+             .select(F.col("src_id").alias("from"), F.col("dst_id").alias("id"), "weight")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "from")
+             .select("from", "id", share.alias("share")).persist())
+    has_out = links.select(F.col("from").alias("id")).distinct().withColumn("dangling", F.lit(False))
+    ranks = names.select("id").join(has_out, "id", "left").select(
+        "id", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling, delta = ranks.where("dangling").count() / n, tol
+    while delta >= tol:
         base = (1.0 - damping) / n + damping * dangling / n
-        new = flags.join(passed, "node", "left").select(
-            "node", "_dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        # One action per round: the L1 change and the next dangling mass.
-        stats = new.join(ranks.select("node", F.col("score").alias("_old")), "node").agg(
-            F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("_dangling"), F.col("score"))), F.lit(0.0))
-            .alias("dangling")).first()
-        ranks, dangling = new.select("node", "score"), stats["dangling"]
-        if stats["delta"] < tol:
-            break
-    return ranks
+        passed = (ranks.select(F.col("id").alias("from"), "score").join(links, "from")
+                  .groupBy("id").agg(F.sum(F.col("score") * F.col("share")).alias("passed")))
+        ranks = ranks.join(passed, "id", "left").select(
+            "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("passed", F.lit(0.0))).alias("score"),
+            F.col("score").alias("before")).checkpoint()
+        # Two numbers a round: the L1 change and the next dangling mass.
+        delta, dangling = ranks.agg(
+            F.sum(F.abs(F.col("score") - F.col("before"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))).first()
+    links.unpersist()
+    return names.join(ranks, "id").select("node", "score")
 
 
 def artist_pagerank(events: DataFrame) -> DataFrame:

@@ -78,3 +78,32 @@ def test_long_chains_reach_one_component(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1001), (5000, 5000)]
     found = dict(connected_components(spark.createDataFrame(edges, "u int, v int")).collect())
     assert found == {**{i: 0 for i in range(301)}, 1000: 1000, 1001: 1000, 5000: 5000}
+
+
+def test_a_round_of_pagerank_moves_scores_not_edges(spark, monkeypatch):
+    """With nodes too many to broadcast, only the first steps shuffle the edge table."""
+    from pyspark.sql import functions as F
+
+    from playmart.plans.graph import pagerank
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+    kept = type(spark.range(0)).checkpoint
+
+    def checkpoint(df, *args, **named):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept(df, *args, **named)
+
+    try:
+        monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+        edges = spark.range(40).select((F.col("id") % 7).cast("string").alias("src"),
+                                       (F.col("id") % 5).cast("string").alias("dst"), F.lit(1).alias("weight"))
+        nodes = edges.select(F.col("src").alias("node")).distinct()
+        scores = pagerank(nodes, edges).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert abs(sum(row.score for row in scores) - 1) < 1e-8
+    last = plans[-1].splitlines()
+    above = [line for line in last[:next(i for i, line in enumerate(last) if "InMemoryTableScan" in line)] if "Exchange" in line]
+    assert len(above) <= 3, plans[-1]
