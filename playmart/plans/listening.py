@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.timeparts import SECONDS_PER_DAY, epoch_date, from_epoch
-from playmart.operators.relational import plays
+from playmart.operators.relational import distinct_parts, plays
 
 DAY = SECONDS_PER_DAY
 
@@ -108,29 +108,33 @@ def listener_year_review(events: DataFrame) -> DataFrame:
     An artist's fans are ranked by how many of them have each number of
     plays, a table that stays small however many fans there are.
     """
-    rows = plays(events).where("userId IS NOT NULL AND ts > 0").distinct()
+    # Shuffled once: what a listener played of an artist stays in one task up to the artist's totals.
+    rows = distinct_parts(plays(events).where("userId IS NOT NULL AND ts > 0").withColumn("user_id", F.col("userId").cast("long")),
+                          ["user_id", "ts", "artist", "song", "length"], ["user_id", "artist"])
     date = epoch_date("ts")
     place = F.dayofyear(date) - 1
     days = [f"days_{n}" for n in range(6)]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), 63 - place % 64)
-    songs = (rows.select(F.col("userId").cast("long").alias("user_id"), F.year(date).alias("year"), "artist", "song", "length",
+    songs = (rows.select("user_id", F.coalesce(F.year(date), F.lit(0)).alias("year"), "artist", "song", "length",
                          *(F.when(F.floor(place / 64) == n, bit).otherwise(0).alias(name) for n, name in enumerate(days)))
              .groupBy("user_id", "year", "artist", "song")
              .agg(F.count("*").alias("n_plays"), F.sum("length").alias("seconds"), *(F.bit_or(name).alias(name) for name in days)))
     artists = songs.groupBy("user_id", "year", "artist").agg(
         F.sum("n_plays").alias("n_plays"), F.sum("seconds").alias("seconds"), F.count("song").alias("n_songs"),
         *(F.bit_or(name).alias(name) for name in days))
-    favourite = F.min(F.when(F.col("artist").isNotNull(), F.struct((-F.col("n_plays")).alias("fewer"), "artist")))
+    favourite = F.min(F.when(F.col("artist").isNotNull(), F.struct((-F.col("n_plays")).alias("fewer"), F.struct("artist").alias("artist"))))
     years = artists.groupBy("user_id", "year").agg(
         F.sum("n_plays").alias("n_plays"), F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("listen_seconds"),
         F.sum("n_songs").alias("n_songs"), *(F.bit_or(name).alias(name) for name in days), favourite.alias("favourite")
     ).select("user_id", "year", "n_plays", "listen_seconds", "n_songs", _longest_run(days).alias("longest_streak"),
              F.col("favourite.artist").alias("top_artist"), (-F.col("favourite.fewer")).alias("top_artist_plays"))
     bigger = Window.partitionBy("year", "artist").orderBy(F.desc("n_plays")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (artists.where("artist IS NOT NULL").groupBy("year", "artist", "n_plays").agg(F.count("*").alias("fans"))
+    # Years and wrapped artists are never NULL, so the join adds no filter and both sides read one shuffle.
+    ranks = (artists.groupBy("year", F.struct("artist").alias("artist"), "n_plays").agg(F.count("*").alias("fans"))
              .select("year", F.col("artist").alias("top_artist"), F.col("n_plays").alias("top_artist_plays"),
                      (1 + F.coalesce(F.sum("fans").over(bigger), F.lit(0))).alias("fan_rank")))
-    return years.join(ranks, ["year", "top_artist", "top_artist_plays"], "left").select(*years.columns, "fan_rank")
+    return years.join(ranks, ["year", "top_artist", "top_artist_plays"], "left").select(
+        *years.columns, "fan_rank").withColumn("top_artist", F.col("top_artist.artist"))
 
 
 #: Pages by which a listener judges the song last started, and the column that counts each.

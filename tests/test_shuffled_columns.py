@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import models
+from playmart.operators.relational import distinct_parts
+from playmart.plans import activity, listening, models
 from playmart.schemas import STG_EVENTS
 
 
@@ -21,7 +22,19 @@ def events(spark):
     return spark.createDataFrame([], STG_EVENTS)
 
 
+@pytest.mark.parametrize("plan", [listening.listener_year_review])
+def test_columns_that_are_not_asked_for_stay_where_they_are(events, plan):
+    shuffled = [node.output().mkString(",") for node in _shuffles(plan(events))]
+    assert shuffled and not any("userAgent" in columns for columns in shuffled)
+
+
 def test_moves_between_songs_are_built_once(spark):
     track = F.struct(F.col("id").cast("string").alias("song"), F.lit("a").alias("artist"))
     model = models.next_song_model(spark.range(4).select(track.alias("prev"), track.alias("next")))
     assert "Range" not in model._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_parts_keeps_rows_that_differ_elsewhere(spark):
+    rows = [(1, "x", None), (1, None, "x"), (1, "x", None), (2, None, None), (2, None, None)]
+    found = distinct_parts(spark.createDataFrame(rows, "k int, a string, b string"), ["k"], ["k"])
+    assert sorted(row.k for row in found.collect()) == [1, 1, 2]
