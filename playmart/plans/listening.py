@@ -68,6 +68,8 @@ def shared_accounts(events: DataFrame) -> DataFrame:
     plays of one session that overlap count once. Plays are cut at midnight
     and shuffled once, by listener and day: a task never holds more than the
     seconds at which a listener's sessions start and stop playing that day.
+    Small partitions are not merged, since overlaps take far more memory to
+    find than the plays take on their way.
     """
     used = plays(events).where("userId IS NOT NULL AND ts > 0 AND length > 0 AND length < double('Infinity')")
     end = F.col("ts") + F.ceil("length")
@@ -75,7 +77,7 @@ def shared_accounts(events: DataFrame) -> DataFrame:
                           F.explode(F.sequence(F.floor(F.col("ts") / DAY), F.floor((end - 1) / DAY))).alias("day"))
               .select("userId", "day", "sessionId", F.greatest("ts", F.col("day") * DAY).alias("start"),
                       F.least("end", (F.col("day") + 1) * DAY).alias("end"))
-              .repartition("userId", "day")
+              .repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), "userId", "day")
               .groupBy("userId", "day", "sessionId", "start").agg(F.max("end").alias("end")))
     earlier = Window.partitionBy("userId", "day", "sessionId").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     added = pieces.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")

@@ -28,6 +28,10 @@ def test_columns_that_are_not_asked_for_stay_where_they_are(events, plan):
     assert shuffled and not any("userAgent" in columns for columns in shuffled)
 
 
+def test_overlaps_are_looked_for_in_partitions_that_stay_apart(events):
+    assert "REPARTITION_BY_NUM" in listening.shared_accounts(events)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_moves_between_songs_are_built_once(spark):
     track = F.struct(F.col("id").cast("string").alias("song"), F.lit("a").alias("artist"))
     model = models.next_song_model(spark.range(4).select(track.alias("prev"), track.alias("next")))
