@@ -151,23 +151,18 @@ def song_feedback(events: DataFrame) -> DataFrame:
     Feedback names no song: it goes to the last play at an earlier position
     of its session. Sessions are cut into blocks of positions, and each block
     learns from a small table which play came last before it, so no task
-    holds a whole session.
+    holds a whole session. Rows are shuffled once, by session and block.
     """
-    rows = events.where(F.col("page").isin("NextSong", *FEEDBACK)).distinct().withColumn(
-        "block", F.floor(F.col("itemInSession") / BLOCK))
-    played = plays(rows)
-    at = ["sessionId", "block", "itemInSession"]
-    # Greatest ts, then song, then artist, with NULLs last.
-    starts = played.groupBy(*at).agg(F.max(F.struct("ts", "song", "artist")).alias("play"))
-    marks = starts.withColumn("page", F.lit(None).cast("string")).unionByName(
-        rows.where("page <> 'NextSong'").select(*at, "page"), allowMissingColumns=True)
+    judging = events.where(F.col("page").isin("NextSong", *FEEDBACK)).withColumn("block", F.floor(F.col("itemInSession") / BLOCK))
+    rows = distinct_parts(
+        judging, ["sessionId", "block", "itemInSession", "page", "ts", "song", "artist"], ["sessionId", "block"])
+    # The later play is the greater one: by position, then ts, song and artist, with NULLs last.
+    play = F.when(F.col("page") == "NextSong", F.struct("itemInSession", "ts", "song", "artist"))
     before = Window.partitionBy("sessionId", "block").orderBy("itemInSession").rangeBetween(Window.unboundedPreceding, -1)
-    inside = marks.withColumn("found", F.last("play", ignorenulls=True).over(before)).where("page IS NOT NULL")
-    last_of_block = marks.groupBy("sessionId", "block").agg(F.max(
-        F.when(F.col("play").isNotNull(), F.struct("itemInSession", "play"))).alias("last"))
+    inside = rows.withColumn("found", F.max(play).over(before))
     earlier = Window.partitionBy("sessionId").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_of_block.select("sessionId", "block", F.last("last", ignorenulls=True).over(earlier)["play"].alias("carried"))
-    judged = inside.join(carried, ["sessionId", "block"]).withColumn("play", F.coalesce("found", "carried"))
-    return (played.select("song", "artist", "page").unionAll(judged.select("play.song", "play.artist", "page"))
-            .groupBy("song", "artist")
+    carried = judging.groupBy("sessionId", "block").agg(F.max(play).alias("last")).select(
+        "sessionId", "block", F.max("last").over(earlier).alias("carried"))
+    judged = inside.join(carried, ["sessionId", "block"], "left").withColumn("play", F.coalesce(play, "found", "carried"))
+    return (judged.groupBy("play.song", "play.artist")
             .agg(*(F.count_if(F.col("page") == page).alias(name) for page, name in {"NextSong": "n_plays", **FEEDBACK}.items())))

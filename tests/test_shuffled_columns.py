@@ -22,7 +22,7 @@ def events(spark):
     return spark.createDataFrame([], STG_EVENTS)
 
 
-@pytest.mark.parametrize("plan", [listening.listener_year_review])
+@pytest.mark.parametrize("plan", [listening.song_feedback, listening.listener_year_review])
 def test_columns_that_are_not_asked_for_stay_where_they_are(events, plan):
     shuffled = [node.output().mkString(",") for node in _shuffles(plan(events))]
     assert shuffled and not any("userAgent" in columns for columns in shuffled)
