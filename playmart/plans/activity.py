@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import platform_of
 from playmart.functions.timeparts import epoch_date, from_epoch, month_start, sunday_weekday
 from playmart.operators.co_occurrence import DEFAULT_HEAVY_SIZE, co_occurring_pairs
-from playmart.operators.relational import PLAY_PAGE, plays
+from playmart.operators.relational import PLAY_PAGE, distinct_parts, plays
 from playmart.operators.sessions import prefix_max_before, sessionize
 
 
@@ -27,6 +27,15 @@ def _known_listener(events: DataFrame) -> DataFrame:
     return events.filter(F.col("userId").isNotNull() & (F.col("ts") > 0))
 
 
+#: Rows equal in these meet in one task. Neighbours of a session repeat most of their text and shrink
+#: well on their way, and blocks of positions spread a session of any length over tasks.
+NEIGHBOURS = ["sessionId", "block"]
+
+
+def _in_blocks(events: DataFrame) -> DataFrame:
+    return events.withColumn("block", F.floor(F.col("itemInSession") / 1024))
+
+
 # Quality -----------------------------------------------------------------
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:
@@ -243,7 +252,9 @@ def churned_users(events: DataFrame) -> DataFrame:
     churn = at_churn.groupBy("userId", "churn_ts").agg(
         F.max(F.struct("sessionId", "itemInSession", "level")).alias("_row"))
     churn = churn.select("userId", "churn_ts", F.col("_row.level").alias("last_level"))
-    rows = events.join(churn, "userId").distinct()
+    known = distinct_parts(_in_blocks(events.filter(F.col("userId").isNotNull())),
+                           [*NEIGHBOURS, "userId", "ts", "page"], NEIGHBOURS)
+    rows = known.join(churn, "userId")
     before = _is_play() & (F.col("ts") < F.col("churn_ts"))
     out = rows.groupBy("userId", "churn_ts", "last_level").agg(
         F.count(F.when(before, 1)).alias("n_plays"),
