@@ -168,7 +168,9 @@ def error_rate_daily(events: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Per session id: listener, span, events, plays, listening time, songs."""
-    e = events.distinct()
+    track = F.xxhash64("song", "artist", F.col("song").isNull(), F.col("artist").isNull())
+    e = distinct_parts(_in_blocks(events).withColumn("track", F.when(_is_play(), track)),
+                       [*NEIGHBOURS, "userId", "ts", "page", "length", "track"], NEIGHBOURS)
     positive = F.col("ts") > 0
     out = e.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min("userId").alias("user_id"),
@@ -177,7 +179,7 @@ def session_summary(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(_is_play(), 1)).alias("n_plays"),
         F.coalesce(F.sum(F.when(_is_play(), F.col("length"))), F.lit(0.0)).alias("listen_seconds"),
-        F.count_distinct(F.when(_is_play(), F.struct("song", "artist"))).alias("n_songs"))
+        F.count_distinct("track").alias("n_songs"))
     return out.select("session_id", "user_id", from_epoch("_first").alias("first_time"),
                       from_epoch("_last").alias("last_time"), "n_events", "n_plays",
                       "listen_seconds", "n_songs")
