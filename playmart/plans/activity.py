@@ -201,7 +201,8 @@ def inactivity_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Da
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
     """Per listener: first and last seen, events, plays, sessions and seconds listened."""
-    e = events.filter(F.col("userId").isNotNull()).distinct()
+    e = distinct_parts(_in_blocks(events.filter(F.col("userId").isNotNull())),
+                       [*NEIGHBOURS, "userId", "ts", "page", "length"], NEIGHBOURS)
     positive = F.col("ts") > 0
     out = e.groupBy("userId").agg(
         F.min(F.when(positive, F.col("ts"))).alias("_first"),
