@@ -190,7 +190,7 @@ SESSION_GAP_SECONDS = 1800
 
 def inactivity_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions split by more than ``gap`` seconds of silence per listener."""
-    e = _known_listener(events).distinct()
+    e = distinct_parts(_in_blocks(_known_listener(events)), [*NEIGHBOURS, "userId", "ts", "page"], NEIGHBOURS)
     s = sessionize(e, "userId", "ts", gap, {"n_plays": F.when(_is_play(), 1).otherwise(0)})
     return s.select(F.col("userId").alias("user_id"),
                     from_epoch("session_start").alias("session_start"),

@@ -22,7 +22,9 @@ def events(spark):
     return spark.createDataFrame([], STG_EVENTS)
 
 
-@pytest.mark.parametrize("plan", [activity.user_activity_summary, activity.session_summary, activity.churned_users, listening.song_feedback, listening.listener_year_review])
+@pytest.mark.parametrize("plan", [
+    activity.session_summary, activity.inactivity_sessions, activity.user_activity_summary, activity.churned_users,
+    listening.song_feedback, listening.listener_year_review])
 def test_columns_that_are_not_asked_for_stay_where_they_are(events, plan):
     shuffled = [node.output().mkString(",") for node in _shuffles(plan(events))]
     assert shuffled and not any("userAgent" in columns for columns in shuffled)
