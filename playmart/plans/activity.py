@@ -40,7 +40,7 @@ def _in_blocks(events: DataFrame) -> DataFrame:
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:
     """One row per distinct event over all columns, NULLs equal."""
-    return events.distinct()
+    return _in_blocks(events).repartition(*NEIGHBOURS).distinct().drop("block")
 
 
 VALIDITY_RULES = ["ts_missing", "play_incomplete", "page_variant", "anonymous_login",
