@@ -54,10 +54,10 @@ def rule_violations(events: DataFrame) -> DataFrame:
     play without song, artist or length), ``page_variant`` (not exactly
     ``NextSong`` but equal to it after trimming and ignoring case),
     ``anonymous_login`` (logged in without a listener id) and
-    ``repeated_row`` (copies of a row beyond the first).  Rows are grouped
-    whole first, so repeated copies collapse in map-side partial aggregates.
+    ``repeated_row`` (copies of a row beyond the first).
     """
-    grouped = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    grouped = _in_blocks(events).repartition(*NEIGHBOURS).groupBy(*events.columns, "block").agg(
+        F.count(F.lit(1)).alias("n_copies")).drop("block")
     flags = {
         "ts_missing": F.col("ts").isNull() | (F.col("ts") <= 0),
         "play_incomplete": _is_play() & (F.col("song").isNull() | F.col("artist").isNull()

@@ -30,7 +30,7 @@ def test_columns_that_are_not_asked_for_stay_where_they_are(events, plan):
     assert shuffled and not any("userAgent" in columns for columns in shuffled)
 
 
-@pytest.mark.parametrize("plan", [activity.dedupe_event_log])
+@pytest.mark.parametrize("plan", [activity.dedupe_event_log, activity.rule_violations])
 def test_whole_rows_are_not_gathered_before_their_shuffle(events, plan):
     below = [node.children().apply(0).nodeName() for node in _shuffles(plan(events))]
     assert len(below) == 1 and "Aggregate" not in below[0]
