@@ -19,6 +19,7 @@ def near_texts(texts: DataFrame, known: DataFrame, distance: int = 2) -> DataFra
     into one piece more than the mistakes allowed, so one piece is unharmed
     and moved by no more places than there are mistakes. Only texts that have
     such a piece in such a place are compared. Distances count code points.
+    Neither side is broadcast, as the pieces are several times the texts.
     """
     pieces = F.explode(F.array(*map(F.lit, range(distance + 1)))).alias("piece")
     start, size = _cut(F.col("length"), F.col("piece"), distance + 1)
@@ -31,5 +32,5 @@ def near_texts(texts: DataFrame, known: DataFrame, distance: int = 2) -> DataFra
              .where((start + F.col("moved") >= 1) & (start + F.col("moved") + size <= own + 1))
              .select("text", "length", "piece", F.substring("text", start + F.col("moved"), size).alias("part")).distinct())
     found = F.levenshtein("text", "known_text", distance)
-    return (asked.join(indexed, ["length", "piece", "part"]).select("text", "known_text").distinct()
+    return (asked.join(indexed.hint("merge"), ["length", "piece", "part"]).select("text", "known_text").distinct()
             .withColumn("distance", found).where("distance >= 0"))

@@ -15,13 +15,16 @@ def suggest_song_corrections(events: DataFrame, catalog: DataFrame, distance: in
 
     Titles are compared in Unicode normal form, without outer white space and
     in lower case. Ties go to the smallest title by code points.
+
+    Every join is a merge join: stored titles are compressed so well that Spark
+    would take millions of them for a table small enough to broadcast.
     """
     titles = catalog.select("title").where("title IS NOT NULL").distinct()
     played = plays(events).where("song IS NOT NULL").groupBy("song").agg(F.count("*").alias("n_plays"))
-    missing = played.join(titles, played["song"] == titles["title"], "left_anti").withColumn("text", normalized_title("song"))
+    missing = played.join(titles.hint("merge"), played["song"] == titles["title"], "left_anti").withColumn("text", normalized_title("song"))
     known = titles.withColumn("known_text", normalized_title("title"))
     pairs = near_texts(missing.select("text").distinct(), known.select("known_text").distinct(), distance)
-    best = (pairs.join(known, "known_text").groupBy("text")
+    best = (pairs.join(known.hint("merge"), "known_text").groupBy("text")
             .agg(F.min(F.struct("distance", "title")).alias("best")))
-    return missing.join(best, "text").select(
+    return missing.join(best.hint("merge"), "text").select(
         "song", F.col("best.title").alias("suggested_title"), F.col("best.distance").alias("distance"), "n_plays")

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import distinct_parts
-from playmart.plans import activity, listening, models
-from playmart.schemas import STG_EVENTS
+from playmart.plans import activity, corrections, listening, models
+from playmart.schemas import STG_EVENTS, STG_SONGS
 
 
 def _exchanges(node):
@@ -50,3 +50,11 @@ def test_distinct_parts_keeps_rows_that_differ_elsewhere(spark):
     rows = [(1, "x", None), (1, None, "x"), (1, "x", None), (2, None, None), (2, None, None)]
     found = distinct_parts(spark.createDataFrame(rows, "k int, a string, b string"), ["k"], ["k"])
     assert sorted(row.k for row in found.collect()) == [1, 1, 2]
+
+
+def test_titles_are_never_broadcast_to_find_corrections(spark):
+    # Tables that look small enough to broadcast.
+    played, catalog = (spark.range(1).select(*[F.col("id").cast(field.dataType).alias(field.name) for field in schema])
+                       for schema in (STG_EVENTS, STG_SONGS))
+    found = corrections.suggest_song_corrections(played, catalog)
+    assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
