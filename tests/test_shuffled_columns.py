@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.ids import with_row_ids
 from playmart.operators.relational import distinct_parts
-from playmart.plans import activity, corrections, listening, models
+from playmart.plans import activity, corrections, listening, models, star
 from playmart.schemas import STG_EVENTS, STG_SONGS
 
 
@@ -58,3 +59,20 @@ def test_titles_are_never_broadcast_to_find_corrections(spark):
                        for schema in (STG_EVENTS, STG_SONGS))
     found = corrections.suggest_song_corrections(played, catalog)
     assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_plays_are_shuffled_once_to_be_matched(spark, events):
+    catalog = spark.createDataFrame([], STG_SONGS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = star.songplay_rows(events, star.build_songs(catalog), star.build_artists(catalog))
+        assert sum("userAgent" in node.output().mkString(",") for node in _shuffles(rows)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_numbered_rows_are_stored_as_columns(spark):
+    numbered = with_row_ids(spark.range(100, numPartitions=4).select(F.lit("same").alias("text"), "id"), "n", start=5)
+    assert sorted(row.n for row in numbered.collect()) == list(range(5, 105))
+    assert numbered.inputFiles() and all(".parquet" in path for path in numbered.inputFiles())
