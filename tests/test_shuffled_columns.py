@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.ids import with_row_ids
 from playmart.operators.relational import distinct_parts
-from playmart.plans import activity, corrections, listening, models, star
+from playmart.plans import activity, audits, corrections, listening, models, star
 from playmart.schemas import STG_EVENTS, STG_SONGS
 
 
@@ -47,6 +47,14 @@ def test_moves_between_songs_are_built_once(spark):
     assert "Range" not in model._jdf.queryExecution().executedPlan().toString()
 
 
+def test_orphans_of_all_keys_are_found_in_one_pass_over_the_fact(spark):
+    fact = spark.range(4).select(F.col("id").alias("a"), F.when(F.col("id") > 1, F.col("id") % 2).alias("b"))
+    known = {"a": spark.createDataFrame([(0,), (1,), (1,)], "a long"), "b": spark.createDataFrame([(1,), (None,)], "b long")}
+    found = audits.orphan_keys(fact, known)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert sorted(map(tuple, found.collect())) == [("a", "2", 1), ("a", "3", 1), ("b", "0", 1)]
+
+
 def test_distinct_parts_keeps_rows_that_differ_elsewhere(spark):
     rows = [(1, "x", None), (1, None, "x"), (1, "x", None), (2, None, None), (2, None, None)]
     found = distinct_parts(spark.createDataFrame(rows, "k int, a string, b string"), ["k"], ["k"])
