@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.jobs import listeners
 from playmart.jobs.loading import fresh_warehouse
-from playmart.operators.cosine import most_similar
+from playmart.operators.cosine import _may_reach, _signatures, most_similar
 from playmart.plans import corrections, listening, privacy
 from playmart.plans.activity_sql import LISTENER_YEAR_REVIEW, SHARED_ACCOUNTS, SONG_FEEDBACK
 from tests.compare import assert_same_rows
@@ -206,3 +206,11 @@ def test_similar_items_reach_the_best_cosines(spark, heads):
             wanted += similarity >= 0.75
             reached += similarity >= 0.75 and found[item].get(rank, 0) >= similarity - 0.1
     assert reached >= 0.95 * wanted
+
+
+def test_signatures_tell_unlike_vectors_apart_before_their_dot_product(spark):
+    # The first two share 36 of 40 features, and the third at most 8 with either.
+    rows = [(n, feature, 40 ** -0.5) for n, first in enumerate([0, 4, 36]) for feature in range(first, first + 40)]
+    signatures = _signatures(spark.createDataFrame(rows, "direction long, feature int, weight double")).cache()
+    pairs = signatures.alias("a").join(signatures.alias("b"), F.expr("a.direction < b.direction"))
+    assert [tuple(row) for row in pairs.where(_may_reach(0.65)).select("a.direction", "b.direction").collect()] == [(0, 1)]
