@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from playmart.session import checkpoint_dir
 
 DEFAULT_HEAVY_SIZE = 1000
+#: Pairs that one task counts: at most about so many, and not fewer while there are cores to use.
+TASK_PAIRS, MIN_TASK_PAIRS = 1 << 20, 1 << 16
 
 
 def co_occurring_pairs(members: DataFrame, group: str, item: str, min_groups: int = 2,
@@ -58,13 +60,19 @@ def co_occurring_pairs(members: DataFrame, group: str, item: str, min_groups: in
     m = occurrences.join(items, "_item").select("_g", "_i")
     sizes = m.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     m = m.join(sizes, "_g").checkpoint()
-    light = m.where(F.col("_n") <= heavy_size).select("_g", "_i")
+    light = m.where(F.col("_n") <= heavy_size)
     heavy = m.where(F.col("_n") > heavy_size).select("_g", "_i")
 
+    # As many partitions as the pairs need, so a task's memory does not grow with the input.
+    n_pairs = light.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0] // 2
+    spread = min(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_pairs // MIN_TASK_PAIRS)
+    partitions = max(n_pairs // TASK_PAIRS, spread) + 1
+    dealt = light.repartition(partitions, "_g")
     light_pairs = (
-        light.select("_g", F.col("_i").alias("item_a"))
-        .join(light.select("_g", F.col("_i").alias("item_b")), "_g")
+        dealt.select("_g", F.col("_i").alias("item_a"))
+        .join(dealt.select("_g", F.col("_i").alias("item_b")), "_g")
         .where(F.col("item_a") < F.col("item_b"))
+        .select("item_a", "item_b").repartition(partitions, "item_a", "item_b")
         .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("_light")))
     if heavy.isEmpty():
         return _with_items(light_pairs.select(

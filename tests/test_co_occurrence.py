@@ -4,12 +4,14 @@ A tiny ``heavy_size`` sends most groups down the lookup path; one group
 holds most items, as a session left open for days would.
 """
 
+import re
 from collections import Counter
 from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playmart.operators import co_occurrence
 from playmart.operators.co_occurrence import co_occurring_pairs
 from playmart.plans.activity import song_co_play_pairs
 
@@ -49,3 +51,16 @@ def test_song_pairs_from_plays_only(spark):
     for heavy_size in (1, 2, 1000):
         got = sorted(tuple(r) for r in song_co_play_pairs(log, heavy_size).collect())
         assert got == [("x", "y", 2), ("y", "z", 2)]
+
+
+def test_many_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    groups = {g: {(g * 7 + i * i) % 40 for i in range(12)} for g in range(60)}
+    members = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g int, i int")
+    monkeypatch.setattr(co_occurrence, "TASK_PAIRS", 100)
+    found = co_occurrence.co_occurring_pairs(members, "g", "i")
+    n_pairs = sum(len(items) * (len(items) - 1) // 2 for items in groups.values())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    dealt = {int(n) for n in re.findall(r"RepartitionByExpression \[item_a#\d+L, item_b#\d+L\], (\d+)", plan)}
+    assert dealt == {n_pairs // 100 + 1}
+    both = Counter(pair for items in groups.values() for pair in combinations(sorted(items), 2))
+    assert {(r.item_a, r.item_b): r.n_groups for r in found.collect()} == {p: n for p, n in both.items() if n > 1}
