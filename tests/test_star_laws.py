@@ -1,5 +1,7 @@
 """Laws of the fact and the stored star: fan-out, ids, strictness, reruns, plans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,9 @@ def test_lookup_dimension_row_check(spark, max_rows):
     out = lookup_dimension(fact, dim, "k", "left", max_rows=max_rows, check_rows=True)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "x", "one"), (2, "y", "two"),
                                                        (3, None, None)]
+
+
+def test_plays_are_not_sorted_to_find_their_songs(spark, sf001):
+    plan = star.songplay_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The first join listed is the one that the fact's rows come from.
+    assert re.search(r"\w+Join", plan).group() == "ShuffledHashJoin"
