@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.jobs import catalog, loading, star
-from playmart.jobs.inputs import listen_log, log_json, song_json
+from playmart.jobs.inputs import listen_log, log_json, song_catalog, song_json
 from playmart.plans import loading as load
+from playmart.plans import star as plans
 from playmart.session import scratch_path
 from playmart.sources.jsonlog import parse_event_lines, parse_song_files
 from playmart.warehouse import Warehouse
@@ -104,6 +105,9 @@ def test_lookup_dimension_row_check(spark, max_rows):
 
 
 def test_plays_are_not_sorted_to_find_their_songs(spark, sf001):
-    plan = star.songplay_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    # The first join listed is the one that the fact's rows come from.
-    assert re.search(r"\w+Join", plan).group() == "ShuffledHashJoin"
+    events, catalog = listen_log(spark, sf001), song_catalog(spark, sf001)
+    strict = plans.songplay_rows_strict(events, plans.build_songs(catalog), plans.build_artists_strict(catalog))
+    for fact in (star.songplay_rows(spark, sf001), strict):
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        # The first join listed is the one that the fact's rows come from.
+        assert re.search(r"\w+Join", plan).group() == "ShuffledHashJoin"
